@@ -18,11 +18,17 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from functools import reduce
+
 from pyspark.ml import Estimator, PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.features import fit_stages
+from quarry.operators.linear_paths import fold_moments, squared_error
+from quarry.operators.linear_paths import solve as solve_moments
 from quarry.operators.metrics import classification_metrics, regression_metrics
 from quarry.operators.sampling import assign_folds
 
@@ -72,6 +78,9 @@ class _Folds:
     def __init__(self, df: DataFrame, k: int, seed: int, strata: Sequence[str] | None):
         self.k = k
         self.data = assign_folds(df, k, seed, strata, output=FOLD).persist(StorageLevel.MEMORY_AND_DISK)
+        # Fill the cache once before concurrent fits read it; otherwise each
+        # thread would recompute the fold assignment on its own.
+        self.data.count()
 
     def train(self, i: int) -> DataFrame:
         return self.data.where(F.col(FOLD) != i)
@@ -119,6 +128,51 @@ def cross_validate(
     return spark.createDataFrame(rows, f"fold int, n_train bigint, n_test bigint, {metric} double")
 
 
+def _metric_agg(metric: str, label: str, pred: str, prob: str | None) -> Column:
+    y = F.col(f"`{label}`").cast("double")
+    if metric in ("mse", "rmse", "mae"):
+        err = y - F.col(pred)
+        return F.avg(err * err) if metric != "mae" else F.avg(F.abs(err))
+    p = vector_to_array(F.col(prob))[1]
+    if metric == "log_loss":
+        pc = F.least(F.greatest(p, F.lit(1e-15)), F.lit(1 - 1e-15))
+        return F.avg(-(y * F.ln(pc) + (F.lit(1.0) - y) * F.ln(F.lit(1.0) - pc)))
+    if metric == "accuracy":
+        return F.avg(((p > F.lit(0.5)).cast("double") == y).cast("double"))
+    raise ValueError(f"unknown metric {metric!r}")
+
+
+def _score_all(test: DataFrame, models: list, metric: str, label: str) -> list[float]:
+    """Score many fitted models on one held-out fold in a single pass: each
+    model writes to its own output columns and one aggregation computes
+    every model's metric."""
+    scored = test
+    aggs = []
+    for j, m in enumerate(models):
+        m = m.copy()
+        m.setPredictionCol(f"_pred{j}")
+        prob = None
+        if hasattr(m, "setProbabilityCol"):
+            prob = f"_prob{j}"
+            m.setProbabilityCol(prob)
+            m.setRawPredictionCol(f"_raw{j}")
+        scored = m.transform(scored)
+        aggs.append(_metric_agg(metric, label, f"_pred{j}", prob).alias(f"m{j}"))
+    row = scored.agg(*aggs).first()
+    vals = [float(row[f"m{j}"]) for j in range(len(models))]
+    return [math.sqrt(v) for v in vals] if metric == "rmse" else vals
+
+
+def _linear_settings(est) -> tuple[float, float] | None:
+    """(regParam, elasticNetParam) when ``est`` is an unstandardised MLlib
+    least-squares model with an intercept, else None."""
+    if not isinstance(est, LinearRegression):
+        return None
+    if est.getStandardization() or not est.getFitIntercept() or (est.isSet("weightCol") and est.getWeightCol()):
+        return None
+    return est.getRegParam(), est.getElasticNetParam()
+
+
 def grid_search(
     df: DataFrame,
     feature_stages: Sequence,
@@ -135,27 +189,41 @@ def grid_search(
 
     ``make_model(params, info)`` builds the estimator; ``info`` holds the
     fold's training size ``n`` and the label's population deviation
-    ``label_sd`` (one small aggregation per fold) so penalties can be
-    converted per fold.  Feature stages are fitted once per fold and shared
-    by all grid points.
+    ``label_sd`` so penalties can be converted per fold.  Feature stages are
+    fitted once per fold and shared by all grid points.
+
+    Least-squares grids (MLlib ``LinearRegression`` without internal
+    standardisation, scored by MSE or RMSE) are solved from per-fold
+    moments: one aggregation per fold for the whole grid (see
+    :mod:`quarry.operators.linear_paths`).  Other models are fitted with
+    MLlib, concurrently, and all grid points of a fold are scored in one
+    pass.  The winner is refitted with MLlib on all rows either way.
     """
     spark = df.sparkSession
     folds = _Folds(df, k, seed, strata)
+    cached: list[DataFrame] = []
     try:
         feat = [fit_stages(feature_stages, folds.train(i)) for i in range(k)]
-        train_f = [feat[i].transform(folds.train(i)) for i in range(k)]
-        test_f = [feat[i].transform(folds.test(i)) for i in range(k)]
-        infos = [fold_info(train_f[i], label) for i in range(k)]
-
-        def one(p: dict, i: int):
-            def task():
-                m = make_model(p, infos[i]).fit(train_f[i])
-                return evaluate(m.transform(test_f[i]), metric, label)
-            return task
-
-        tasks = [one(p, i) for p in grid for i in range(k)]
-        scores = _run(tasks, parallelism)
+        probe = make_model(grid[0], {"n": 1, "label_sd": 1.0})
+        if _linear_settings(probe) is not None and metric in ("mse", "rmse"):
+            scores = _linear_grid_scores(folds, feat, make_model, grid, metric, label, probe.getFeaturesCol())
+        else:
+            # Like MLlib's CrossValidator, each fold's featurised training and
+            # held-out rows are cached while its grid is fitted.
+            train_f = [feat[i].transform(folds.train(i)).persist(StorageLevel.MEMORY_AND_DISK) for i in range(k)]
+            test_f = [feat[i].transform(folds.test(i)).persist(StorageLevel.MEMORY_AND_DISK) for i in range(k)]
+            infos = [fold_info(train_f[i], label) for i in range(k)]
+            cached.extend(train_f + test_f)
+
+            def one(p: dict, i: int):
+                return lambda: make_model(p, infos[i]).fit(train_f[i])
+
+            fitted = _run([one(p, i) for i in range(k) for p in grid], parallelism)
+            per_fold = [_score_all(test_f[i], fitted[i * len(grid):(i + 1) * len(grid)], metric, label) for i in range(k)]
+            scores = [per_fold[i][j] for j in range(len(grid)) for i in range(k)]
     finally:
+        for c in cached:
+            c.unpersist()
         folds.close()
     per_point = [scores[j * k:(j + 1) * k] for j in range(len(grid))]
     means = [sum(s) / k for s in per_point]
@@ -173,6 +241,28 @@ def grid_search(
     return GridResult(table, dict(grid[best]), means[best], PipelineModel([*feats_all.stages, final]))
 
 
+def _linear_grid_scores(folds, feat, make_model, grid, metric, label, features) -> list[float]:
+    """Fold scores of a least-squares grid from per-fold moments."""
+    k = folds.k
+    per_fold = []
+    for i in range(k):
+        featurized = feat[i].transform(folds.data)
+        d = len(featurized.select(features).first()[0])
+        moments = fold_moments(featurized, FOLD, features, label, d)
+        test = moments.get(i)
+        train = reduce(lambda a, b: a + b, [m for f, m in moments.items() if f != i])
+        sd = math.sqrt(max(train.syy / train.n - (train.sy / train.n) ** 2, 0.0))
+        info = {"n": int(train.n), "label_sd": sd}
+        vals = []
+        for p in grid:
+            reg, enp = _linear_settings(make_model(p, info))
+            b, w = solve_moments(train, reg, enp)
+            err = squared_error(test, b, w) if test is not None else float("nan")
+            vals.append(math.sqrt(err) if metric == "rmse" else err)
+        per_fold.append(vals)
+    return [per_fold[i][j] for j in range(len(grid)) for i in range(k)]
+
+
 def compare_feature_sets(
     df: DataFrame,
     feature_sets: Mapping[str, Sequence],

@@ -66,6 +66,10 @@ CLASS_FOREST_FEATURES = [1, 2, 3, 4]
 FOREST_DEPTHS = [3, 4, 6, 13, 15]
 FOREST_LEAVES = [3, 5, 10, 50]
 FOREST_TREES = 100
+# The colour forest searches a coarser depth and leaf grid: 100-tree forests
+# make every grid point costly.
+CLASS_FOREST_DEPTHS = [3, 6, 13]
+CLASS_FOREST_LEAVES = [5, 50]
 
 
 def read_wines(spark: SparkSession, red: str, white: str, fmt: str = "parquet", sep: str = ";") -> DataFrame:
@@ -306,7 +310,7 @@ def wine_type_tree(spark: SparkSession, root: str, parallelism: int = 8) -> Data
 
 def wine_type_forest(spark: SparkSession, root: str, parallelism: int = 8) -> DataFrame:
     """Random forest for colour over features per split, depth and leaf size."""
-    grid = param_grid(features=CLASS_FOREST_FEATURES, maxDepth=FOREST_DEPTHS, minInstancesPerNode=FOREST_LEAVES)
+    grid = param_grid(features=CLASS_FOREST_FEATURES, maxDepth=CLASS_FOREST_DEPTHS, minInstancesPerNode=CLASS_FOREST_LEAVES)
     return _colour_search(
         spark, root, grid,
         lambda p, info: forest_classifier(FOREST_TREES, int(p["maxDepth"]), int(p["minInstancesPerNode"]),
