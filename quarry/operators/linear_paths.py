@@ -70,10 +70,13 @@ def fold_moments(df: DataFrame, group: str, features: str, label: str, d: int) -
     return out
 
 
-def solve(m: Moments, reg: float, enp: float, tol: float = 1e-10, max_iter: int = 20000) -> tuple[float, np.ndarray]:
+def solve(
+    m: Moments, reg: float, enp: float, tol: float = 1e-10, max_iter: int = 5000, start: np.ndarray | None = None
+) -> tuple[float, np.ndarray]:
     """Intercept and coefficients minimising the objective above.
 
-    Coordinate descent finds the active set and signs; the active
+    ``start`` warm-starts the descent (for example from the previous point of
+    a penalty path).  Coordinate descent finds the active set and signs; the active
     coefficients are then solved exactly from the optimality conditions
     ``(C_AA + l2 I) w_A = c_A - l1 sign(w_A)`` and accepted when every
     inactive coordinate satisfies ``|c_j - C_jA w_A| <= l1``.
@@ -97,8 +100,8 @@ def solve(m: Moments, reg: float, enp: float, tol: float = 1e-10, max_iter: int
     cl = cov.tolist()
     cv = c.tolist()
     diag = [cl[j][j] + l2 for j in range(d)]
-    w = [0.0] * d
-    grad = list(cv)  # c - C w
+    w = [0.0] * d if start is None else [float(v) if live[j] else 0.0 for j, v in enumerate(start)]
+    grad = (c - cov @ np.array(w)).tolist()  # c - C w
     for sweep in range(1, max_iter + 1):
         delta = 0.0
         for j in range(d):
@@ -115,7 +118,7 @@ def solve(m: Moments, reg: float, enp: float, tol: float = 1e-10, max_iter: int
                 delta = max(delta, abs(step))
         if delta <= tol * max(1.0, max(abs(v) for v in w)):
             break
-        if sweep % 10 == 0:
+        if sweep % 5 == 0:
             exact = _polish(cov, c, np.array(w), live, l1, l2)
             if exact is not None:
                 return float(ybar - xbar @ exact), exact

@@ -253,12 +253,18 @@ def _linear_grid_scores(folds, feat, make_model, grid, metric, label, features)
         train = reduce(lambda a, b: a + b, [m for f, m in moments.items() if f != i])
         sd = math.sqrt(max(train.syy / train.n - (train.sy / train.n) ** 2, 0.0))
         info = {"n": int(train.n), "label_sd": sd}
-        vals = []
-        for p in grid:
-            reg, enp = _linear_settings(make_model(p, info))
-            b, w = solve_moments(train, reg, enp)
+        settings = [_linear_settings(make_model(p, info)) for p in grid]
+        # Walk each mix's penalty path from strong to weak, warm-starting
+        # every solve from the previous solution.
+        order = sorted(range(len(grid)), key=lambda j: (settings[j][1], -settings[j][0]))
+        vals = [0.0] * len(grid)
+        prev_enp, w = None, None
+        for j in order:
+            reg, enp = settings[j]
+            b, w = solve_moments(train, reg, enp, start=w if enp == prev_enp else None)
+            prev_enp = enp
             err = squared_error(test, b, w) if test is not None else float("nan")
-            vals.append(math.sqrt(err) if metric == "rmse" else err)
+            vals[j] = math.sqrt(err) if metric == "rmse" else err
         per_fold.append(vals)
     return [per_fold[i][j] for j in range(len(grid)) for i in range(k)]
 
