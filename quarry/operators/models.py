@@ -70,11 +70,18 @@ def linear_model(reg: float = 0.0, enp: float = 0.0, features: str = "features",
     )
 
 
-def logistic_model(reg: float = 0.0, enp: float = 0.0, features: str = "features", label: str = "label") -> LogisticRegression:
-    """Binary logistic regression with an unpenalised intercept."""
+def logistic_model(
+    reg: float = 0.0, enp: float = 0.0, features: str = "features", label: str = "label", precise: bool = False
+) -> LogisticRegression:
+    """Binary logistic regression with an unpenalised intercept.
+
+    Each optimiser iteration is one distributed pass, so grid searches use
+    MLlib's default convergence (tolerance 1e-6, 100 iterations);
+    ``precise=True`` tightens it for fits whose coefficients are reported.
+    """
     return LogisticRegression(
         featuresCol=features, labelCol=label, family="binomial", regParam=float(reg), elasticNetParam=float(enp),
-        standardization=False, fitIntercept=True, maxIter=1000, tol=1e-10,
+        standardization=False, fitIntercept=True, maxIter=1000 if precise else 100, tol=1e-10 if precise else 1e-6,
     )
 
 

@@ -33,6 +33,7 @@ from quarry.operators.metrics import classification_metrics, regression_metrics
 from quarry.operators.sampling import assign_folds
 
 FOLD = "_fold"
+ROWS_PER_PARTITION = 500_000
 
 
 def param_grid(**axes: Sequence) -> list[dict]:
@@ -75,9 +76,16 @@ class GridResult:
 class _Folds:
     """Rows cached once with a fold number, and per-fold feature models."""
 
-    def __init__(self, df: DataFrame, k: int, seed: int, strata: Sequence[str] | None):
+    def __init__(self, df: DataFrame, k: int, seed: int, strata: Sequence[str] | None, compact: bool = True):
         self.k = k
-        self.data = assign_folds(df, k, seed, strata, output=FOLD).persist(StorageLevel.MEMORY_AND_DISK)
+        folded = assign_folds(df, k, seed, strata, output=FOLD)
+        if compact:
+            # Iterative optimisers run one job per iteration, so partitions
+            # are sized by rows: one per ROWS_PER_PARTITION rows (a single
+            # partition for a small table, thousands for a huge one).
+            rows = folded.count()
+            folded = folded.repartition(max(1, math.ceil(rows / ROWS_PER_PARTITION)))
+        self.data = folded.persist(StorageLevel.MEMORY_AND_DISK)
         # Fill the cache once before concurrent fits read it; otherwise each
         # thread would recompute the fold assignment on its own.
         self.data.count()
@@ -142,10 +150,19 @@ def _metric_agg(metric: str, label: str, pred: str, prob: str | None) -> Column:
     raise ValueError(f"unknown metric {metric!r}")
 
 
+SCORE_CHUNK = 16
+
+
 def _score_all(test: DataFrame, models: list, metric: str, label: str) -> list[float]:
-    """Score many fitted models on one held-out fold in a single pass: each
-    model writes to its own output columns and one aggregation computes
-    every model's metric."""
+    """Score fitted models on one held-out fold, up to ``SCORE_CHUNK`` models
+    per pass: each model writes to its own output columns and one
+    aggregation computes their metrics.  Chunks keep the plan small, since
+    every chained transform re-analyses the plan built so far."""
+    if len(models) > SCORE_CHUNK:
+        out = []
+        for i in range(0, len(models), SCORE_CHUNK):
+            out.extend(_score_all(test, models[i:i + SCORE_CHUNK], metric, label))
+        return out
     scored = test
     aggs = []
     for j, m in enumerate(models):
@@ -184,6 +201,7 @@ def grid_search(
     label: str = "label",
     strata: Sequence[str] | None = None,
     parallelism: int = 4,
+    compact: bool = True,
 ) -> GridResult:
     """Cross-validate every grid point on shared folds, then refit the best.
 
@@ -198,9 +216,11 @@ def grid_search(
     :mod:`quarry.operators.linear_paths`).  Other models are fitted with
     MLlib, concurrently, and all grid points of a fold are scored in one
     pass.  The winner is refitted with MLlib on all rows either way.
+    ``compact=False`` keeps the input's partitioning, which suits forests
+    whose per-level work is large enough to spread over tasks.
     """
     spark = df.sparkSession
-    folds = _Folds(df, k, seed, strata)
+    folds = _Folds(df, k, seed, strata, compact)
     cached: list[DataFrame] = []
     try:
         feat = [fit_stages(feature_stages, folds.train(i)) for i in range(k)]

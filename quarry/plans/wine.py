@@ -194,7 +194,7 @@ def _colour_fit(spark: SparkSession, root: str, c: float | None):
     data = feats.transform(rows)
     n = data.count()
     reg, enp = logistic_params(c, n) if c is not None else (0.0, 0.0)
-    model = logistic_model(reg, enp, label="type").fit(data)
+    model = logistic_model(reg, enp, label="type", precise=True).fit(data)
     return model, data
 
 
@@ -214,7 +214,7 @@ def wine_type_logistic_unpenalised(spark: SparkSession, root: str) -> DataFrame:
     """Unpenalised logistic model of colour: coefficients, plus its log-loss
     and accuracy on the held-out split."""
     train, test = train_test(spark, root, 42)
-    fitted = fit_stages([*colour_stages(), logistic_model(0.0, 0.0, label="type")], train)
+    fitted = fit_stages([*colour_stages(), logistic_model(0.0, 0.0, label="type", precise=True)], train)
     coefs = coefficient_table(spark, fitted.stages[-1], MEASURES)
     m = classification_metrics(fitted.transform(test), "type").first()
     return coefs.withColumn("test_log_loss", F.lit(float(m["log_loss"]))).withColumn("test_accuracy", F.lit(float(m["accuracy"])))
@@ -259,10 +259,10 @@ def wine_alcohol_elastic_net_cv(spark: SparkSession, root: str, parallelism: int
     return _grid_table(result, {"best_test_rmse": float(test_rmse)})
 
 
-def _colour_search(spark, root, grid, make, parallelism, stages=None):
+def _colour_search(spark, root, grid, make, parallelism, compact=True):
     train, test = train_test(spark, root, 42)
-    result = grid_search(train, stages or colour_stages(), make, grid, k=5, seed=7, metric="log_loss",
-                         label="type", strata=["type"], parallelism=parallelism)
+    result = grid_search(train, colour_stages(), make, grid, k=5, seed=7, metric="log_loss",
+                         label="type", strata=["type"], parallelism=parallelism, compact=compact)
     m = classification_metrics(result.model.transform(test), "type").first()
     return _grid_table(result, {"best_test_log_loss": float(m["log_loss"]), "best_test_accuracy": float(m["accuracy"])})
 
@@ -315,7 +315,7 @@ def wine_type_forest(spark: SparkSession, root: str, parallelism: int = 8) -> Da
         spark, root, grid,
         lambda p, info: forest_classifier(FOREST_TREES, int(p["maxDepth"]), int(p["minInstancesPerNode"]),
                                           str(int(p["features"])), label="type"),
-        parallelism,
+        parallelism, compact=False,
     )
 
 
@@ -359,8 +359,9 @@ def wine_alcohol_regression_study(spark: SparkSession, root: str, parallelism: i
     st = alcohol_stages()
     lab = "alcohol"
 
-    def tune(grid, make):
-        return grid_search(train, st, make, grid, k=5, seed=10, metric="mse", label=lab, parallelism=parallelism).model
+    def tune(grid, make, compact=True):
+        return grid_search(train, st, make, grid, k=5, seed=10, metric="mse", label=lab, parallelism=parallelism,
+                           compact=compact).model
 
     lasso_grid = [{"alpha": a} for a in alcohol_alpha_path(train, 1.0, STUDY_ALPHAS)]
     en_grid = [{"alpha": a, "l1_ratio": r} for r in STUDY_EN_RATIOS for a in alcohol_alpha_path(train, r, STUDY_ALPHAS)]
@@ -374,7 +375,7 @@ def wine_alcohol_regression_study(spark: SparkSession, root: str, parallelism: i
                      lambda p, i: tree_regressor(int(p["maxDepth"]), int(p["minInstancesPerNode"]), label=lab)),
         "forest": tune(param_grid(**STUDY_FOREST),
                        lambda p, i: forest_regressor(FOREST_TREES, int(p["maxDepth"]), int(p["minInstancesPerNode"]),
-                                                     str(int(p["features"])), label=lab)),
+                                                     str(int(p["features"])), label=lab), compact=False),
     }
     return leaderboard(spark, test, models, lab)
 
@@ -387,9 +388,9 @@ def wine_type_classification_study(spark: SparkSession, root: str, parallelism:
     st = colour_stages()
     lab = "type"
 
-    def tune(grid, make):
+    def tune(grid, make, compact=True):
         return grid_search(train, st, make, grid, k=5, seed=7, metric="log_loss", label=lab, strata=[lab],
-                           parallelism=parallelism).model
+                           parallelism=parallelism, compact=compact).model
 
     cs = [{"C": c} for c in log_grid(1e-4, 1e4, STUDY_CS)]
     models = {
@@ -403,6 +404,6 @@ def wine_type_classification_study(spark: SparkSession, root: str, parallelism:
                      lambda p, i: tree_classifier(int(p["maxDepth"]), int(p["minInstancesPerNode"]), label=lab)),
         "forest": tune(param_grid(**STUDY_FOREST),
                        lambda p, i: forest_classifier(FOREST_TREES, int(p["maxDepth"]), int(p["minInstancesPerNode"]),
-                                                      str(int(p["features"])), label=lab)),
+                                                      str(int(p["features"])), label=lab), compact=False),
     }
     return leaderboard(spark, test, models, lab, metrics=("log_loss", "accuracy"))
