@@ -240,3 +240,45 @@ def air_csv_inferred_schema(spark: SparkSession, root: str) -> DataFrame:
     inferred = read_csv(spark, path, infer=True)
     rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(inferred.schema.fields)]
     return spark.createDataFrame(rows, "position int, column string, type string")
+
+
+LATE_AFTER_HOURS = 24.0
+
+
+def reading_time(df: DataFrame) -> DataFrame:
+    """Add ``read_at``: the ``dd/mm/yyyy`` date and ``HH.MM.SS`` time as a
+    timestamp in the session time zone (NULL when either part is missing or
+    malformed)."""
+    text = F.concat_ws(" ", F.col("Date"), F.col("Time"))
+    parsed = F.try_to_timestamp(text, F.lit("dd/MM/yyyy HH.mm.ss"))
+    return df.withColumn("read_at", F.when(F.col("Date").isNotNull() & F.col("Time").isNotNull(), parsed))
+
+
+def air_late_arrivals(spark: SparkSession, root: str, late_after_hours: float = LATE_AFTER_HOURS) -> DataFrame:
+    """Per device: readings, readings with a parsable reading time, readings
+    that arrived more than ``late_after_hours`` after they were taken, and
+    the mean and maximum delay in hours of those late readings.
+
+    Late rows matter for any job that windows the feed by reading time:
+    they decide how long a watermark must wait.
+    """
+    df = reading_time(readings(spark, root))
+    delay = (F.col("received_at").cast("double") - F.col("read_at").cast("double")) / F.lit(3600.0)
+    late = delay > F.lit(late_after_hours)
+    return df.groupBy("device").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count("read_at").alias("timed"),
+        F.count_if(late).alias("late"),
+        F.avg(F.when(late, delay)).alias("mean_late_hours"),
+        F.max(F.when(late, delay)).alias("max_late_hours"),
+    )
+
+
+LATE_ARRIVALS_SQL = """
+WITH t AS (SELECT device, received_at,
+                  try_strptime("Date" || ' ' || "Time", '%d/%m/%Y %H.%M.%S')::TIMESTAMPTZ AS read_at FROM air_readings),
+d AS (SELECT device, read_at, (epoch(received_at) - epoch(read_at)) / 3600.0 AS h FROM t)
+SELECT device, count(*) AS readings, count(read_at) AS timed, count(*) FILTER (WHERE h > 24) AS late,
+       avg(h) FILTER (WHERE h > 24) AS mean_late_hours, max(h) FILTER (WHERE h > 24) AS max_late_hours
+FROM d GROUP BY device
+"""
