@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import qcol
-from quarry.session import shuffle_partitions
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -57,12 +56,17 @@ def ordinal_rank(
     as ``F.col('x').desc()`` for other orders).  Ties get distinct,
     arbitrary consecutive positions, like ``row_number``.
     """
-    spark = df.sparkSession
-    n = num_partitions or shuffle_partitions(spark)
     part_cols = [qcol(g) for g in partition_by]
     order_cols = [qcol(c) if isinstance(c, str) else c for c in order_by]
+    # Without a fixed count adaptive execution sizes the range partitions;
+    # a coalesced partition is still one contiguous range, so offsets hold.
+    repartitioned = (
+        df.repartitionByRange(num_partitions, *part_cols, *order_cols)
+        if num_partitions
+        else df.repartitionByRange(*part_cols, *order_cols)
+    )
     ranged = (
-        df.repartitionByRange(n, *part_cols, *order_cols)
+        repartitioned
         .sortWithinPartitions(*part_cols, *order_cols)
         .withColumn("_rk_part", F.spark_partition_id())
         .withColumn("_rk_idx", F.monotonically_increasing_id() - F.shiftleft(F.col("_rk_part").cast("bigint"), 33))
