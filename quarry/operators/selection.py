@@ -202,6 +202,7 @@ def grid_search(
     strata: Sequence[str] | None = None,
     parallelism: int = 4,
     compact: bool = True,
+    penalty: Callable[[dict, dict], tuple[float, float]] | None = None,
 ) -> GridResult:
     """Cross-validate every grid point on shared folds, then refit the best.
 
@@ -218,6 +219,9 @@ def grid_search(
     pass.  The winner is refitted with MLlib on all rows either way.
     ``compact=False`` keeps the input's partitioning, which suits forests
     whose per-level work is large enough to spread over tasks.
+    ``penalty(params, info)`` may give a least-squares grid point's
+    ``(regParam, elasticNetParam)`` directly, so no estimator object is built
+    per grid point and fold.
     """
     spark = df.sparkSession
     folds = _Folds(df, k, seed, strata, compact)
@@ -226,7 +230,8 @@ def grid_search(
         feat = [fit_stages(feature_stages, folds.train(i)) for i in range(k)]
         probe = make_model(grid[0], {"n": 1, "label_sd": 1.0})
         if _linear_settings(probe) is not None and metric in ("mse", "rmse"):
-            scores = _linear_grid_scores(folds, feat, make_model, grid, metric, label, probe.getFeaturesCol())
+            settings_for = penalty or (lambda p, info: _linear_settings(make_model(p, info)))
+            scores = _linear_grid_scores(folds, feat, settings_for, grid, metric, label, probe.getFeaturesCol())
         else:
             # Like MLlib's CrossValidator, each fold's featurised training and
             # held-out rows are cached while its grid is fitted.
@@ -261,7 +266,7 @@ def grid_search(
     return GridResult(table, dict(grid[best]), means[best], PipelineModel([*feats_all.stages, final]))
 
 
-def _linear_grid_scores(folds, feat, make_model, grid, metric, label, features) -> list[float]:
+def _linear_grid_scores(folds, feat, settings_for, grid, metric, label, features) -> list[float]:
     """Fold scores of a least-squares grid from per-fold moments."""
     k = folds.k
     per_fold = []
@@ -273,7 +278,7 @@ def _linear_grid_scores(folds, feat, make_model, grid, metric, label, features)
         train = reduce(lambda a, b: a + b, [m for f, m in moments.items() if f != i])
         sd = math.sqrt(max(train.syy / train.n - (train.sy / train.n) ** 2, 0.0))
         info = {"n": int(train.n), "label_sd": sd}
-        settings = [_linear_settings(make_model(p, info)) for p in grid]
+        settings = [settings_for(p, info) for p in grid]
         # Walk each mix's penalty path from strong to weak, warm-starting
         # every solve from the previous solution.
         order = sorted(range(len(grid)), key=lambda j: (settings[j][1], -settings[j][0]))

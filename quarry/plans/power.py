@@ -249,6 +249,7 @@ def power_demand_tuning(spark: SparkSession, root: str, parallelism: int = 8) ->
         rows, demand_feature_stages(),
         lambda p, _: linear_model(p["regParam"], p["elasticNetParam"], label=LABEL),
         grid, k=5, seed=23, metric="rmse", label=LABEL, parallelism=parallelism,
+        penalty=lambda p, _: (float(p["regParam"]), float(p["elasticNetParam"])),
     )
     return result.table.orderBy("rank")
 

@@ -254,6 +254,7 @@ def wine_alcohol_elastic_net_cv(spark: SparkSession, root: str, parallelism: int
         train, alcohol_stages(),
         lambda p, info: linear_model(*elastic_net_params(p["alpha"], p["l1_ratio"], info["label_sd"]), label="alcohol"),
         grid, k=5, seed=10, metric="mse", label="alcohol", parallelism=parallelism,
+        penalty=lambda p, info: elastic_net_params(p["alpha"], p["l1_ratio"], info["label_sd"]),
     )
     test_rmse = leaderboard(spark, test, {"best": result.model}, "alcohol").first()["rmse"]
     return _grid_table(result, {"best_test_rmse": float(test_rmse)})
