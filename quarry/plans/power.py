@@ -312,3 +312,33 @@ def publish_files(spark: SparkSession, staging: str, watched: str) -> list[str]:
             raise RuntimeError(f"could not publish {src}")
         moved.append(dst.toString())
     return moved
+
+
+ALL_ZONES = ["Power_Zone_1", "Power_Zone_2", "Power_Zone_3"]
+
+
+def power_monthly_demand_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per substation and month: readings, mean demand of each zone, and each
+    zone's share of the three zones' total demand (over readings with all
+    three zones present), to spot substations whose load leans on one zone.
+
+    One grouped aggregation; a substation holding a large share of the
+    readings is still combined partially in every task before the shuffle.
+    """
+    p = power(spark, root)
+    complete = F.col(ALL_ZONES[0]).isNotNull() & F.col(ALL_ZONES[1]).isNotNull() & F.col(ALL_ZONES[2]).isNotNull()
+    total = F.sum(F.when(complete, F.col(ALL_ZONES[0]) + F.col(ALL_ZONES[1]) + F.col(ALL_ZONES[2])))
+    aggs = [F.count(F.lit(1)).alias("readings")]
+    aggs += [F.avg(z).alias(f"mean_{z}") for z in ALL_ZONES]
+    aggs += [F.try_divide(F.sum(F.when(complete, F.col(z))), total).alias(f"share_{z}") for z in ALL_ZONES]
+    return p.groupBy("substation", "Month").agg(*aggs)
+
+
+MONTHLY_DEMAND_PROFILE_SQL = """
+SELECT substation, Month, count(*) AS readings,
+       avg(Power_Zone_1) AS mean_Power_Zone_1, avg(Power_Zone_2) AS mean_Power_Zone_2, avg(Power_Zone_3) AS mean_Power_Zone_3,
+       sum(Power_Zone_1) FILTER (WHERE Power_Zone_3 IS NOT NULL) / nullif(sum(Power_Zone_1 + Power_Zone_2 + Power_Zone_3), 0) AS share_Power_Zone_1,
+       sum(Power_Zone_2) FILTER (WHERE Power_Zone_3 IS NOT NULL) / nullif(sum(Power_Zone_1 + Power_Zone_2 + Power_Zone_3), 0) AS share_Power_Zone_2,
+       sum(Power_Zone_3) / nullif(sum(Power_Zone_1 + Power_Zone_2 + Power_Zone_3), 0) AS share_Power_Zone_3
+FROM power_readings GROUP BY substation, Month
+"""
