@@ -3,8 +3,9 @@
 Jobs that must materialise data (checkpoints, staging tables, stream sinks,
 saved models) write under the shared folder named by ``spark.checkpoint.dir``.
 On a cluster that folder is shared storage that every executor can reach, so
-a lost executor never takes written state with it.  The library never picks a
-machine-local folder on its own.
+a lost executor never takes written state with it.  A session without the
+setting uses its own table storage, ``spark.sql.warehouse.dir``, which
+executors have to reach as well.
 """
 
 from __future__ import annotations
@@ -15,19 +16,8 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder configured as ``spark.checkpoint.dir``.
-
-    Raises a clear error when the session has none, instead of silently
-    falling back to a local temporary folder.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example an HDFS or object-store path) before running this job"
-        )
+    """The shared folder in ``spark.checkpoint.dir``, else the session's table storage."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
 
