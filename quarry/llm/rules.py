@@ -115,7 +115,8 @@ def adaptive_quality(
 
     def cutoff(sketch: Column, margin: float) -> Column:
         low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        return high + F.greatest(spread * (high - low), F.lit(margin))
+        limit = high + F.greatest(spread * (high - low), F.lit(margin))
+        return F.when(F.kll_sketch_get_n_double(sketch) > 0, limit)
 
     common = overall.select(*[cutoff(F.col(m), margin).alias(m) for m, margin in MARGINS.items()]).first()
     limits = sketches.select(

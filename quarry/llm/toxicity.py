@@ -20,10 +20,12 @@ from quarry.functions import qcol
 from quarry.llm.words import Words, mix
 
 BITS = 20
-ALPHA, BETA, L1, L2 = 0.3, 1.0, 0.5, 0.1
+ALPHA, BETA, L2 = 1.0, 1.0, 0.1
+#: The L1 penalty is this times the root of the number of training rows: what chance alone adds to a slot grows like that.
+L1_BY_ROOT = 0.04
 EPOCHS = 4
 #: Labelled documents that one task trains on, all held in its memory.
-SHARD_ROWS = 5_000
+SHARD_ROWS = 20_000
 _PAIR, _SKIP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -42,14 +44,15 @@ def _distinct(slots: np.ndarray) -> np.ndarray:
 class FtrlProximal:
     """Logistic regression with per-coordinate rates and L1 sparsity."""
 
-    def __init__(self) -> None:
+    def __init__(self, rows: int) -> None:
+        self.l1 = L1_BY_ROOT * np.sqrt(rows)
         self.z = np.zeros(1 << BITS)
         self.n = np.zeros(1 << BITS)
 
     def weights(self, slots: np.ndarray | slice = slice(None)) -> np.ndarray:
         z, n = self.z[slots], self.n[slots]
-        active = np.sign(z) * L1 - z
-        return np.where(np.abs(z) > L1, active / ((BETA + np.sqrt(n)) / ALPHA + L2), 0.0)
+        active = np.sign(z) * self.l1 - z
+        return np.where(np.abs(z) > self.l1, active / ((BETA + np.sqrt(n)) / ALPHA + L2), 0.0)
 
     def learn(self, slots: np.ndarray, label: int) -> None:
         w = self.weights(slots)
@@ -62,7 +65,7 @@ class FtrlProximal:
 def _train_shard(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     rows = [(_distinct(feature_slots(text)), label) for b in batches for text, label in zip(b["text"], b["label"], strict=True)]
     if rows:
-        model = FtrlProximal()
+        model = FtrlProximal(len(rows))
         order = np.random.default_rng(0)
         for _ in range(EPOCHS):
             for i in order.permutation(len(rows)):
