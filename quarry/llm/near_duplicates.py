@@ -48,7 +48,7 @@ def labelled_shingles(text: str | None) -> np.ndarray:
 
 
 def order_sketch(text: str | None) -> list[int]:
-    """One signed 64-bit code per sketch entry; none for a text without words."""
+    """One signed 64-bit code per sketch entry, then the number of shingles; empty for a text without words."""
     shingles = labelled_shingles(text)
     if not len(shingles):
         return []
@@ -64,7 +64,7 @@ def order_sketch(text: str | None) -> list[int]:
         for column in shingles[chosen].T:
             codes = codes * _STEP + column
         entries.append(codes)
-    return mix(np.concatenate(entries)).view(np.int64).tolist()
+    return [*mix(np.concatenate(entries)).view(np.int64).tolist(), n]
 
 
 def _longest_rise(values: np.ndarray) -> int:
@@ -78,26 +78,21 @@ def _longest_rise(values: np.ndarray) -> int:
     return len(ends)
 
 
-def alignment(a: np.ndarray, b: np.ndarray, similarity: float = SIMILARITY) -> tuple[float, float]:
-    """Similarity of two texts' labelled shingles without and with regard to order.
+def alignment(a: np.ndarray, b: np.ndarray, similarity: float = SIMILARITY) -> float:
+    """Shared labelled shingles of two texts over all of theirs, with regard to order.
 
-    Both are shared shingles over all shingles.  The second counts the longest
-    chain of shared shingles that keeps the order in both texts and stays in
-    the band of shifts that texts of the given similarity can have; it is never
-    above the first.
+    Shared are those in the longest chain that keeps the order in both texts
+    and stays in the band of shifts that texts of the given similarity can
+    have.  Texts that don't reach it even without regard to order get 0.
     """
     _, in_a, in_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
     total = len(a) + len(b)
-    overlap = len(in_a) / max(total - len(in_a), 1)
-    if overlap < similarity:
-        return overlap, 0.0
+    if len(in_a) < similarity * (total - len(in_a)):
+        return 0.0
     band = total * (1 - similarity) / (1 + similarity) + 1
     near = np.abs(in_a - in_b) <= band
     chain = _longest_rise(in_b[near][np.argsort(in_a[near])])
-    return overlap, chain / max(total - chain, 1)
-
-
-_PAIR = T.StructType([T.StructField("overlap", T.DoubleType()), T.StructField("aligned", T.DoubleType())])
+    return chain / max(total - chain, 1)
 
 
 @F.pandas_udf(T.ArrayType(T.LongType()))
@@ -105,24 +100,75 @@ def _sketch(texts: pd.Series) -> pd.Series:
     return texts.map(order_sketch)
 
 
-@F.pandas_udf(_PAIR)
-def _align(a: pd.Series, b: pd.Series) -> pd.DataFrame:
-    rows, last, held = [], None, None
+@F.pandas_udf(T.ArrayType(T.LongType()))
+def _shingles(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda t: labelled_shingles(t).view(np.int64))
+
+
+@F.pandas_udf(T.BooleanType())
+def _similar(a: pd.Series, b: pd.Series) -> pd.Series:
+    found, last, held = [], None, None
     for x, y in zip(a, b, strict=True):
         if x != last:  # the pairs of one text mostly follow each other
             last, held = x, labelled_shingles(x)
-        rows.append(alignment(held, labelled_shingles(y)))
-    return pd.DataFrame(rows, columns=_PAIR.names)
+        found.append(alignment(held, labelled_shingles(y)) >= SIMILARITY)
+    return pd.Series(found, dtype=bool)
 
 
-def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """``pairs`` (a, b) with ``overlap`` and ``aligned``."""
+def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose texts are similar."""
     left, right = (texts.select(F.col("text_key").alias(side), F.col("text").alias(f"text_{side}")) for side in "ab")
+    return pairs.join(right, "b").join(left, "a").where(_similar("text_a", "text_b")).select("a", "b")
+
+
+def _unlinked_pairs(crowded: DataFrame, roots: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs (a, b) of texts that share an entry, are in different components and may be similar enough.
+
+    Texts of n and m shingles of the given similarity s share at least
+    s * (n + m) / (1 + s) of them.  Shingles that no other text in question has
+    can't be among those, which limits the sizes of a text's partners.  A text
+    goes on only if an entry holds such a partner, so a large group of copies
+    with a few stragglers isn't expanded into pairs.
+    """
+    placed = crowded.where("n > 2").join(roots.withColumnRenamed("node", "text_key"), "text_key", "left")
+    placed = placed.select("entry", "code", "text_key", F.coalesce("root", "text_key").alias("root"))
+    several = placed.groupBy("entry", "code").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    rest = placed.join(several.select("entry", "code"), ["entry", "code"]).checkpoint()
+
+    shingled = texts.join(rest.select("text_key").distinct(), "text_key").select("text_key", F.explode(_shingles("text")).alias("shingle"))
+    held = shingled.groupBy("shingle").agg(F.count("*").alias("texts"), F.min("text_key").alias("text_key"))
+    own = held.where("texts = 1").groupBy("text_key").agg(F.count("*").alias("own"))
+    sizes = rest.select("text_key").distinct().join(crowded.select("text_key", "size").distinct(), "text_key")
+    size = F.col("size")
+    reach = (1 + SIMILARITY) / SIMILARITY * (size - F.coalesce("own", F.lit(0))) - size
+    limits = sizes.join(own, "text_key", "left").select("text_key", "size", (reach + 1e-6).alias("reach"))
+    bounded = rest.join(limits, "text_key").checkpoint()
+
+    by_size = (
+        bounded.groupBy("entry", "code", F.floor(F.log("size") * 200).alias("band"))
+        .agg(F.min("size").alias("least"), F.max("size").alias("most"), F.min("root").alias("low"), F.max("root").alias("high"))
+        .groupBy("entry", "code")
+        .agg(F.collect_list(F.struct("least", "most", "low", "high")).alias("bands"))
+    )
+    partner = F.exists(
+        "bands",
+        lambda b: (b["least"] <= F.col("reach")) & (b["most"] >= SIMILARITY * size) & ((b["low"] != F.col("root")) | (b["high"] != F.col("root"))),
+    )
+    hopeful = bounded.join(by_size, ["entry", "code"]).where(partner).drop("bands").checkpoint()
+    held = hopeful.groupBy("text_key", "root", "size", "reach").agg(F.sort_array(F.collect_list(F.struct("entry", "code"))).alias("held"))
+    # A pair that shares several entries appears at the first of them alone.
+    at_entry = held.select("*", F.posexplode("held").alias("place", "at")).select(
+        "text_key", "root", "size", "reach", "at.entry", "at.code", F.slice(F.col("held")["code"], F.lit(1), F.col("place")).alias("earlier")
+    )
+    one, other = (
+        at_entry.select("entry", "code", *[F.col(c).alias(f"{c}_{side}") for c in ("text_key", "root", "size", "reach", "earlier")])
+        for side in "ab"
+    )
     return (
-        pairs.join(right, "b")
-        .join(left, "a")
-        .select("a", "b", _align("text_a", "text_b").alias("found"))
-        .select("a", "b", "found.overlap", "found.aligned")
+        one.join(other, ["entry", "code"])
+        .where("text_key_a < text_key_b AND root_a != root_b AND size_a <= reach_b AND size_b <= reach_a")
+        .where(~F.arrays_overlap("earlier_a", "earlier_b"))
+        .select(F.col("text_key_a").alias("a"), F.col("text_key_b").alias("b"))
         .checkpoint()
     )
 
@@ -136,19 +182,26 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     of its own; texts without words are linked only to equal ones.
 
     A sketch entry shared by many texts is not expanded into all their pairs.
-    Each text is first compared with the entry's smallest text, the hub.  Pairs
-    that this leaves in different classes are compared as well, except where
-    their overlaps with the hub differ by more than linked texts' can: one
-    minus the overlap is a metric.
+    Each text is first compared with the entry's hub, the text that shares most
+    entries with others, as an original does among its edited copies.  Pairs
+    that this leaves in different classes are compared as well, unless their
+    sizes and rare shingles rule out a link.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(
         qcol(id_col).alias("id"), qcol(text_col).alias("text"), F.unhex(F.sha1(qcol(text_col))).alias("text_key")
     )
     sketched = texts.select("id", "text_key", _sketch("text").alias("sketch")).checkpoint()
-    distinct = sketched.where("text_key IS NOT NULL").groupBy("text_key").agg(F.min("id").alias("id"), F.first("sketch").alias("sketch"))
-    entries = distinct.select("text_key", "id", F.posexplode("sketch").alias("entry", "code"))
-    shared = entries.groupBy("entry", "code").agg(F.min("text_key").alias("hub"), F.count("*").alias("n")).where("n > 1")
+    distinct = (
+        sketched.where("text_key IS NOT NULL")
+        .groupBy("text_key")
+        .agg(F.min("id").alias("id"), F.first("sketch").alias("sketch"))
+    )
+    # The last element is the number of shingles.
+    entries = distinct.where(F.size("sketch") > 0).select(
+        "text_key", "id", F.element_at("sketch", -1).alias("size"), F.posexplode(F.slice("sketch", 1, ENTRIES)).alias("entry", "code")
+    )
+    shared = entries.groupBy("entry", "code").agg(F.count("*").alias("n")).where("n > 1")
     crowded = entries.join(shared, ["entry", "code"]).checkpoint()
 
     involved = crowded.select(F.col("text_key").alias("key"), F.col("id").alias("first_id")).distinct()
@@ -157,37 +210,15 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
         .select("text_key", "text")
         .checkpoint()
     )
-    to_hub = _verified(
-        crowded.where("text_key != hub").select(F.col("hub").alias("a"), F.col("text_key").alias("b")).distinct(), compared
-    )
-    links = to_hub.where(F.col("aligned") >= SIMILARITY).select("a", "b")
-    roots = connected_components(links)
-
-    placed = (
-        crowded.where("n > 2")
-        .join(to_hub.select(F.col("a").alias("hub"), F.col("b").alias("text_key"), "overlap"), ["hub", "text_key"])
-        .join(roots.withColumnRenamed("node", "text_key"), "text_key", "left")
-        .select("entry", "code", "text_key", "overlap", F.coalesce("root", "text_key").alias("root"))
-    )
-    several = placed.groupBy("entry", "code").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    rest = placed.join(several.select("entry", "code"), ["entry", "code"]).checkpoint()
-    one, other = rest.alias("one"), rest.alias("other")
-    missing = (
-        one.join(
-            other,
-            (F.col("one.entry") == F.col("other.entry"))
-            & (F.col("one.code") == F.col("other.code"))
-            & (F.col("one.text_key") < F.col("other.text_key"))
-            & (F.col("one.root") != F.col("other.root"))
-            & (F.abs(F.col("one.overlap") - F.col("other.overlap")) <= 1 - SIMILARITY + 1e-9),
-        )
-        .select(F.col("one.text_key").alias("a"), F.col("other.text_key").alias("b"))
-        .distinct()
-        .checkpoint()
+    company = crowded.groupBy("text_key").agg(F.sum("n").alias("company"))
+    hubs = (
+        crowded.join(company, "text_key").groupBy("entry", "code").agg(F.max(F.struct("company", "text_key"))["text_key"].alias("hub"))
     )
+    stars = crowded.join(hubs, ["entry", "code"]).where("text_key != hub").select(F.col("hub").alias("a"), F.col("text_key").alias("b"))
+    roots = connected_components(_linked(stars.distinct(), compared))
+    missing = _unlinked_pairs(crowded, roots, compared)
     if not missing.isEmpty():
-        more = _verified(missing, compared).where(F.col("aligned") >= SIMILARITY).select("a", "b")
-        roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
+        roots = connected_components(roots.toDF("a", "b").union(_linked(missing, compared)))
 
     rooted = distinct.join(roots.withColumnRenamed("node", "text_key"), "text_key", "left").select(
         "text_key", "id", F.coalesce("root", "text_key").alias("root")

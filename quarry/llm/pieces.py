@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import chain
@@ -27,7 +27,9 @@ from quarry.functions import qcol
 MARK = "▁"
 _MARKED_WORD = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
 #: Words that a Python process remembers (about 100 MB).
-REMEMBERED = 500_000
+REMEMBERED = 400_000
+#: Characters whose words are sorted together.
+BLOCK_CHARS = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -91,28 +93,37 @@ class Encoder:
             at = min(joined)[1]
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
-    def _step_by_merging(self, word: str, end: int, scores: list[float], lasts: list[str], begun: list[list[int]]) -> None:
-        """The prefix's last piece: the one that merging keeps apart from the piece before it.
+    def _merging_step(self) -> Callable[..., None]:
+        """Adds a prefix's last piece: the one that merging keeps apart from the piece before it.
 
         Merging arrives at the one segmentation whose neighbours all survive
         merging by themselves, so no score is needed.
         """
-        going, last = [], None
-        for start in begun[-1]:
-            piece = word[start:end]
-            if piece in self.beginnings:
-                going.append(start)
-                if last is None and piece in self.scores:
-                    after = self._neighbours.setdefault(lasts[start], {})
-                    kept = after.get(piece)
-                    if kept is None:
-                        kept = after[piece] = self._merged(lasts[start] + piece) == [x for x in (lasts[start], piece) if x]
-                    if kept:
-                        last = piece
-        if word[end - 1] in self.beginnings:
-            going.append(end - 1)
-        lasts.append(last or word[end - 1])
-        begun.append(going)
+        beginnings, known, neighbours, merged = self.beginnings, self.scores, self._neighbours, self._merged
+
+        def step(word: str, end: int, scores: list[float], lasts: list[str], begun: list[list[int]]) -> None:
+            going, last = [], None
+            for start in begun[-1]:
+                piece = word[start:end]
+                if piece in beginnings:
+                    going.append(start)
+                    if last is None and piece in known:
+                        before = lasts[start]
+                        after = neighbours.get(before)
+                        if after is None:
+                            after = neighbours[before] = {}
+                        kept = after.get(piece)
+                        if kept is None:
+                            kept = after[piece] = merged(before + piece) == [x for x in (before, piece) if x]
+                        if kept:
+                            last = piece
+            letter = word[end - 1]
+            if letter in beginnings:
+                going.append(end - 1)
+            lasts.append(last or letter)
+            begun.append(going)
+
+        return step
 
     def _step_by_score(self, word: str, end: int, scores: list[float], lasts: list[str], begun: list[list[int]]) -> None:
         """The prefix's best score and the last piece on the way to it."""
@@ -129,7 +140,7 @@ class Encoder:
 
     def segment(self, words: list[str]) -> Iterator[tuple[str, list[str]]]:
         """Each word of a sorted list with its pieces."""
-        step = self._step_by_merging if self.vocabulary.merges else self._step_by_score
+        step = self._merging_step() if self.vocabulary.merges else self._step_by_score
         # By prefix of the current word: its score, its last piece, and where pieces that may go on have begun.
         scores, lasts, begun = [0.0], [""], [[]]
         before = ""
@@ -145,7 +156,7 @@ class Encoder:
             yield word, parts[::-1]
             before = word
 
-    def __call__(self, texts: pd.Series) -> pd.Series:
+    def _encode(self, texts: list[str | None]) -> Iterator[np.ndarray | None]:
         split = [None if t is None else _MARKED_WORD.findall((MARK + t).replace(" ", MARK)) if t else [] for t in texts]
         if len(self._ids) >= REMEMBERED:
             self._ids.clear()
@@ -154,7 +165,14 @@ class Encoder:
         for word, parts in self.segment(sorted(new)):
             self._ids[word] = b"".join(map(self._coded.__getitem__, parts))
         look = self._ids.__getitem__
-        return pd.Series([None if words is None else np.frombuffer(b"".join(map(look, words)), np.int32) for words in split], dtype=object)
+        for words in split:
+            yield None if words is None else np.frombuffer(b"".join(map(look, words)), np.int32)
+
+    def __call__(self, texts: pd.Series) -> pd.Series:
+        # Words in memory take ten times the text's room, so only some texts are split at once.
+        block = np.cumsum(texts.str.len().fillna(0).to_numpy()) // BLOCK_CHARS
+        parts = np.split(texts.to_numpy(dtype=object), np.flatnonzero(np.diff(block)) + 1)
+        return pd.Series(list(chain.from_iterable(map(self._encode, parts))), dtype=object)
 
 
 class _PieceBytes(dict):

@@ -68,7 +68,7 @@ def test_near_duplicates_match_all_pairs(spark):
 
     for i, a in enumerate(texts):
         for j in range(i):
-            if a is not None and (a == texts[j] or (len(shingles[i]) and alignment(shingles[i], shingles[j])[1] >= SIMILARITY)):
+            if a is not None and (a == texts[j] or (len(shingles[i]) and alignment(shingles[i], shingles[j]) >= SIMILARITY)):
                 low, high = sorted((find(i), find(j)))
                 root[high] = low
     got = {r.doc_id: r.class_id for r in near_duplicate_classes(documents(spark, texts)).collect()}
