@@ -2,27 +2,33 @@
 
 A window ``row_number().over(partitionBy(g).orderBy(k))`` sends each group to
 a single task, which fails when one group holds a large share of the rows.
-:func:`ordinal_rank` instead range-partitions on ``(group, key)`` so a large
-group is spread over many tasks, numbers rows inside each partition, and adds
-each partition's offset within the group.  The offsets come from a small table
-of per-(partition, group) counts, bounded by partitions x groups.
-
-Exact quantiles are then a filter on the ranks needed for interpolation, so no
-task ever holds a whole group's values in memory.
+Here every row also has a bucket, a function of the row alone that rises with
+its place in the order.  Rows are numbered within (group, bucket), and the
+counts of the group's earlier buckets are added.  Both sides see the same
+buckets however Spark partitions them.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.functions.columns import qcol
 
+#: Buckets that a value order is cut into.
+BUCKETS = 1_000
+#: Leading bits of a hash that name its bucket.
+HASH_BITS = 14
+
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on ``keys`` treating NULL as equal to NULL, keeping one copy of the keys."""
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where NULL keys match each other (group keys
+    in this library treat NULL as a group of its own), keeping one copy of the keys."""
     if not keys:
         raise ValueError("keys required")
     la, ra = left.alias("_l"), right.alias("_r")
@@ -37,56 +43,71 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.select(*keep, *rest_l, *rest_r)
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Equi-join on ``keys`` where NULL keys match each other (group keys
-    in this library treat NULL as a group of its own)."""
-    return _null_safe_join(left, right, keys, how)
+def _running_count(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[Column], weight: Column, output: str) -> DataFrame:
+    """``df`` with the sum of ``weight`` over the row and all rows before it in its group."""
+    groups = [qcol(k) for k in keys]
+    within = Window.partitionBy(*groups, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*groups).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        df.groupBy(*groups, bucket)
+        .agg(F.sum(weight).alias("_rk_n"))
+        .select(*groups, bucket, F.coalesce(F.sum("_rk_n").over(earlier), F.lit(0)).alias("_rk_before"))
+    )
+    counted = df.withColumn("_rk_in", F.sum(weight).over(within))
+    joined = null_safe_join(counted, offsets, [*keys, bucket])
+    return joined.withColumn(output, (F.col("_rk_in") + F.col("_rk_before")).cast("bigint")).drop("_rk_in", "_rk_before")
+
+
+def _with_value_bucket(df: DataFrame, column: str, tie: Column) -> DataFrame:
+    """Add ``_rk_bucket``, which rises with ``column`` and, among rows of one frequent value, with ``tie``."""
+    if isinstance(df.schema[column].dataType, T.StringType):
+        return df.withColumn("_rk_bucket", F.struct(F.substring(qcol(column), 1, 3), F.shiftright(tie, 64)))
+    value = qcol(column).cast("double")
+    shares = [i / BUCKETS for i in range(1, BUCKETS)]
+    bounds = df.agg(F.percentile_approx(F.when(~F.isnan(value), value), shares, 10 * BUCKETS)).first()[0] or []
+    # A value that is frequent enough to matter is one of the bounds, and has the odd bucket that starts there to itself.
+    splits = sorted({-math.inf, math.inf} | {x for b in bounds for x in (b, math.nextafter(b, math.inf))})
+    singles = [float(i) for i, start in enumerate(splits) if start in set(bounds)]
+    cut = Bucketizer(splits=splits, inputCol="_rk_value", outputCol="_rk_at", handleInvalid="keep")
+    placed = cut.transform(df.withColumn("_rk_value", value))
+    at = F.col("_rk_at")
+    spread = F.when(at.isin(singles) | value.isNull() | F.isnan(value), F.shiftright(tie, 56)).otherwise(F.lit(0).cast("bigint"))
+    # NULL comes first in Spark's order and NaN last.
+    first = F.when(value.isNull(), F.lit(-1.0)).otherwise(at)
+    return placed.withColumn("_rk_bucket", F.struct(first.alias("at"), spread.alias("tie"))).drop("_rk_value", "_rk_at")
+
+
+def ordinal_rank(df: DataFrame, order_by: str, partition_by: Sequence[str] = (), output: str = "position") -> DataFrame:
+    """Add ``output`` = 1-based position of each row within its group, by rising ``order_by``.
+
+    Ties get distinct consecutive positions, by a hash of the whole row.
+    """
+    tied = df.withColumn("_rk_tie", F.xxhash64(*[qcol(c) for c in df.columns]))
+    placed = _with_value_bucket(tied, order_by, F.col("_rk_tie"))
+    keys = list(partition_by)
+    if not keys:
+        placed, keys = placed.withColumn("_rk_all", F.lit(0)), ["_rk_all"]
+    ranked = _running_count(placed, keys, "_rk_bucket", [qcol(order_by), F.col("_rk_tie")], F.lit(1), output)
+    return ranked.select(*[qcol(c) for c in df.columns], output)
 
 
-def ordinal_rank(
-    df: DataFrame,
-    order_by: Sequence[str | Column],
-    partition_by: Sequence[str] = (),
-    output: str = "position",
-    num_partitions: int | None = None,
-) -> DataFrame:
-    """Add ``output`` = 1-based position of each row within its group.
+def hash_rank(df: DataFrame, hashed: str, partition_by: Sequence[str], output: str = "position", copies: bool = True) -> DataFrame:
+    """Add ``output`` = 1-based position of each row within its group, by the 64-bit hash in ``hashed``.
 
-    Rows are ordered by ``order_by`` (ascending; pass Column expressions such
-    as ``F.col('x').desc()`` for other orders).  Ties get distinct,
-    arbitrary consecutive positions, like ``row_number``.
+    With ``copies=False`` rows of the same hash share one position, and the
+    next hash has the next one.
     """
-    part_cols = [qcol(g) for g in partition_by]
-    order_cols = [qcol(c) if isinstance(c, str) else c for c in order_by]
-    # Without a fixed count adaptive execution sizes the range partitions;
-    # a coalesced partition is still one contiguous range, so offsets hold.
-    repartitioned = (
-        df.repartitionByRange(num_partitions, *part_cols, *order_cols)
-        if num_partitions
-        else df.repartitionByRange(*part_cols, *order_cols)
-    )
-    ranged = (
-        repartitioned
-        .sortWithinPartitions(*part_cols, *order_cols)
-        .withColumn("_rk_part", F.spark_partition_id())
-        .withColumn("_rk_idx", F.monotonically_increasing_id() - F.shiftleft(F.col("_rk_part").cast("bigint"), 33))
-    )
-    stats = ranged.groupBy("_rk_part", *part_cols).agg(
-        F.min("_rk_idx").alias("_rk_first"), F.count(F.lit(1)).alias("_rk_n")
-    )
-    w = Window.partitionBy(*part_cols).orderBy("_rk_part").rowsBetween(Window.unboundedPreceding, -1)
-    stats = stats.withColumn("_rk_offset", F.coalesce(F.sum("_rk_n").over(w), F.lit(0)))
-    joined = _null_safe_join(ranged, stats.drop("_rk_n"), ["_rk_part", *partition_by])
-    pos = F.col("_rk_idx") - F.col("_rk_first") + F.col("_rk_offset") + F.lit(1)
-    return joined.withColumn(output, pos.cast("bigint")).select(*[qcol(c) for c in df.columns], F.col(output))
-
-
-def _interp_positions(n: Column, p: float) -> tuple[Column, Column, Column]:
-    """1-based ranks below and above position p * (n - 1), and the weight."""
-    pos = (n - 1).cast("double") * F.lit(float(p))
-    lo = F.floor(pos)
-    hi = F.ceil(pos)
-    return (lo + 1).cast("bigint"), (hi + 1).cast("bigint"), pos - lo
+    keys = [qcol(k) for k in partition_by]
+    placed = df.withColumn("_rk_bucket", F.shiftright(qcol(hashed), 64 - HASH_BITS))
+    weight = F.lit(1)
+    if not copies:
+        before = F.lag(hashed).over(Window.partitionBy(*keys, "_rk_bucket").orderBy(hashed))
+        placed = placed.withColumn("_rk_new", F.when(before == qcol(hashed), 0).otherwise(1))
+        weight = F.col("_rk_new")
+    # Among equal hashes only the first row counts, so it has to come first here as well.
+    order = [qcol(hashed)] if copies else [qcol(hashed), F.col("_rk_new").desc()]
+    ranked = _running_count(placed, partition_by, "_rk_bucket", order, weight, output)
+    return ranked.select(*[qcol(c) for c in df.columns], output)
 
 
 def exact_quantiles(
@@ -99,46 +120,46 @@ def exact_quantiles(
 ) -> DataFrame:
     """Exact quantiles with linear interpolation at position p * (n - 1).
 
-    ``method='rank'`` uses :func:`ordinal_rank` and touches only the order
-    statistics it needs, so memory does not grow with group size.
+    ``method='rank'`` counts each distinct value and finds the values at the
+    ranks it needs, so memory does not grow with group size.
     ``method='hash'`` uses Spark's ``percentile`` aggregate, whose state is a
     map of distinct values; it is cheaper when a column has few distinct
     values (scores, counts) and is the wrong choice for continuous data.
-    NULL and NaN values are ignored; groups with no value give no row.
-    Adds ``n`` (the number of values) next to the quantile columns.
+    NULL and NaN values are ignored; groups with no value give no row, and
+    neither does a table without values.  Adds ``n`` (the number of values)
+    next to the quantile columns.
     """
     names = list(names) if names else [f"q{int(round(p * 100))}" for p in probs]
-    v = qcol(value)
-    if not group_by:
-        # One constant group; a join on it avoids a cross join with the count.
-        df = df.withColumn("_qg", F.lit(0))
-        out = exact_quantiles(df, value, probs, names, ["_qg"], method)
-        return out.drop("_qg")
     keys = [qcol(g) for g in group_by]
-    clean = df.select(*keys, v.cast("double").alias("_qv")).where(F.col("_qv").isNotNull() & ~F.isnan("_qv"))
+    v = qcol(value).cast("double")
+    clean = df.select(*keys, v.alias("_qv")).where(F.col("_qv").isNotNull() & ~F.isnan("_qv"))
     if method == "hash":
-        return clean.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("n"),
-            *[F.percentile(F.col("_qv"), F.lit(float(p))).alias(nm) for p, nm in zip(probs, names)],
+        return (
+            clean.groupBy(*keys)
+            .agg(F.count(F.lit(1)).alias("n"), *[F.percentile(F.col("_qv"), F.lit(float(p))).alias(nm) for p, nm in zip(probs, names)])
+            .where("n > 0")
         )
     if method != "rank":
         raise ValueError("method must be 'rank' or 'hash'")
-    counts = clean.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    ranked = ordinal_rank(clean, ["_qv"], group_by, output="_qpos")
-    with_n = _null_safe_join(ranked, counts, list(group_by))
-    needed = None
-    aggs = [F.first("n").alias("n")]
+    groups = list(group_by)
+    if not groups:
+        clean, groups = clean.withColumn("_qg", F.lit(0)), ["_qg"]
+    counted = clean.groupBy(*[qcol(g) for g in groups], "_qv").agg(F.count(F.lit(1)).alias("_qn"))
+    placed = _with_value_bucket(counted, "_qv", F.lit(0).cast("bigint"))
+    ranked = _running_count(placed, groups, "_rk_bucket", [F.col("_qv")], F.col("_qn"), "_qlast")
+    sizes = clean.groupBy(*[qcol(g) for g in groups]).agg(F.count(F.lit(1)).alias("n"))
+    with_n = null_safe_join(ranked, sizes, groups)
+    needed, aggs = F.lit(False), [F.first("n").alias("n")]
     for p, nm in zip(probs, names):
-        lo, hi, w = _interp_positions(F.col("n"), p)
-        hit = (F.col("_qpos") == lo) | (F.col("_qpos") == hi)
-        needed = hit if needed is None else needed | hit
-        aggs.append(F.max(F.when(F.col("_qpos") == lo, F.col("_qv"))).alias(f"_lo_{nm}"))
-        aggs.append(F.max(F.when(F.col("_qpos") == hi, F.col("_qv"))).alias(f"_hi_{nm}"))
-        aggs.append(F.first(w).alias(f"_w_{nm}"))
-    picked = with_n.filter(needed).groupBy(*keys).agg(*aggs)
-    out = [F.col(f"`{g}`") for g in group_by] + [F.col("n")]
+        at = (F.col("n") - 1).cast("double") * F.lit(float(p))
+        for side, rank in (("lo", F.floor(at) + 1), ("hi", F.ceil(at) + 1)):
+            hit = (F.col("_qlast") >= rank) & (F.col("_qlast") - F.col("_qn") < rank)
+            needed = needed | hit
+            aggs.append(F.max(F.when(hit, F.col("_qv"))).alias(f"_{side}_{nm}"))
+        aggs.append(F.first(at - F.floor(at)).alias(f"_w_{nm}"))
+    picked = with_n.filter(needed).groupBy(*[qcol(g) for g in groups]).agg(*aggs)
+    out = [*keys, F.col("n")]
     for nm in names:
         lo, hi, w = F.col(f"_lo_{nm}"), F.col(f"_hi_{nm}"), F.col(f"_w_{nm}")
         out.append(F.when(w == 0, lo).otherwise(lo + w * (hi - lo)).alias(nm))
     return picked.select(*out)
-

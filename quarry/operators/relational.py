@@ -83,6 +83,6 @@ def positional_align(
     a single task) and the side-by-side step is one grouped aggregation.
     """
     kept = df.where(qcol(group).isin(list(levels))).select(qcol(group), qcol(order_by), qcol(value))
-    ranked = ordinal_rank(kept, [order_by], [group], output=position)
+    ranked = ordinal_rank(kept, order_by, [group], output=position)
     cols = [F.max(F.when(qcol(group) == F.lit(lv), qcol(value))).alias(nm) for lv, nm in zip(levels, names)]
     return ranked.groupBy(position).agg(*cols)

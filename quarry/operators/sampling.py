@@ -4,18 +4,19 @@ Randomness comes from a seeded 64-bit hash of each row's content (or of a
 key), never from partition order, so the same seed gives the same result
 however the table is partitioned or re-read after an executor is lost.
 Exact repeats of a row hash alike and therefore land on the same side of a
-threshold; the exact-count operators break such ties by a distributed rank.
+threshold and in the same fold; the exact-count split breaks such ties by a
+distributed rank.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import qcol
-from quarry.operators.ranking import null_safe_join, ordinal_rank
+from quarry.operators.ranking import hash_rank, null_safe_join
 
 _TWO_53 = float(2**53)
 
@@ -61,7 +62,7 @@ def stratified_split(
     h = row_hash(df, seed, "strata")
     keyed = df.withColumn("_sh", h)
     counts = keyed.groupBy(*[qcol(s) for s in strata]).agg(F.count(F.lit(1)).alias("_sn"))
-    ranked = ordinal_rank(keyed, ["_sh"], strata, output="_spos")
+    ranked = hash_rank(keyed, "_sh", strata, output="_spos")
     with_n = null_safe_join(ranked, counts, list(strata))
     cut = F.floor(F.col("_sn") * F.lit(float(test_fraction)) + F.lit(0.5))
     labelled = with_n.withColumn(output, F.when(F.col("_spos") <= cut, F.lit("test")).otherwise(F.lit("train")))
@@ -74,28 +75,30 @@ def assign_folds(
     """Add a fold number 0..k-1.
 
     Without ``strata`` the fold is the seeded hash modulo k.  With
-    ``strata`` rows are ranked by hash inside each stratum and dealt out in
-    turn, so every fold gets the same class proportions (to one row).
+    ``strata`` the different rows of each stratum are ranked by hash and dealt
+    out in turn, so every fold gets the same class proportions, and copies of a
+    row stay in one fold: a model is never scored on a row it has learnt from.
     """
     h = row_hash(df, seed, "folds")
     if not strata:
         return df.withColumn(output, F.pmod(h, F.lit(k)).cast("int"))
-    ranked = ordinal_rank(df.withColumn("_fh", h), ["_fh"], strata, output="_fpos")
+    ranked = hash_rank(df.withColumn("_fh", h), "_fh", strata, output="_fpos", copies=False)
     return ranked.select(*[qcol(c) for c in df.columns], F.pmod(F.col("_fpos") - 1, F.lit(k)).cast("int").alias(output))
 
 
 def sample_batches(df: DataFrame, batches: int, size: int, seed: int, output: str = "batch") -> DataFrame:
-    """``batches`` samples of exactly ``size`` distinct table rows each (fewer
-    only if the table is smaller); a row may recur across batches.
+    """``batches`` samples of exactly ``size`` table rows each.
 
-    Each batch takes the rows with the smallest seeded hash of
-    ``(batch, row)``.  Spark plans the ``row_number() <= size`` filter as a
-    window group limit, keeping only ``size`` rows per batch in each task
-    before the shuffle, so no task sees a whole batch's candidates.
+    The ``batches * size`` rows with the smallest seeded hashes are dealt out in
+    order; a smaller table's rows are dealt again from the start.  An empty
+    table gives no rows.
     """
-    b = F.explode(F.sequence(F.lit(0), F.lit(batches - 1))).alias(output)
-    exploded = df.select(b, *[qcol(c) for c in df.columns])
-    exploded = exploded.withColumn("_bh", F.xxhash64(F.lit(int(seed)), F.col(output), *[qcol(c) for c in df.columns]))
-    w = Window.partitionBy(output).orderBy("_bh")
-    picked = exploded.withColumn("_brn", F.row_number().over(w)).where(F.col("_brn") <= size)
-    return picked.select(F.col(output).cast("int").alias(output), *[qcol(c) for c in df.columns])
+    wanted = batches * size
+    rows = df.withColumn("_bh", row_hash(df, seed, "batches")).orderBy("_bh").limit(wanted)
+    # At most ``wanted`` rows are left, so one array can hold them.
+    held = rows.agg(F.sort_array(F.collect_list(F.struct("_bh", *[qcol(c) for c in df.columns]))).alias("rows")).where(F.size("rows") > 0)
+    place = held.select("rows", F.explode(F.sequence(F.lit(0), F.lit(wanted - 1))).alias("_i"))
+    dealt = place.select(
+        F.floor(F.col("_i") / size).cast("int").alias(output), F.get("rows", F.pmod(F.col("_i"), F.size("rows"))).alias("_row")
+    )
+    return dealt.select(output, *[F.col("_row").getField(c).alias(c) for c in df.columns])

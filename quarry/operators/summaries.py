@@ -61,26 +61,23 @@ def value_counts(df: DataFrame, column: str, count_name: str = "count") -> DataF
     )
 
 
-def crosstab(df: DataFrame, rows: str, columns: str, count_name: str = "count", levels: Sequence | None = None) -> DataFrame:
+def crosstab(df: DataFrame, rows: str, columns: str, count_name: str = "count") -> DataFrame:
     """Two-way counts over the observed levels of both columns, zero cells
     included, in long form ``(rows, columns, count)``.
 
-    NULL keys are left out.  The column levels are a bounded pivot list
-    (pass ``levels`` to skip the extra pass that finds them); the counts are
-    one grouped aggregation and the zero cells come from the pivot.
+    NULL keys are left out.  The result has a cell for every pair of levels, so
+    the levels of ``columns`` are few; they are gathered into one array.
     """
     require_columns(df, [rows, columns])
     r, c = qcol(rows), qcol(columns)
-    clean = df.where(r.isNotNull() & c.isNotNull())
-    wide = clean.groupBy(r).pivot(columns, list(levels) if levels is not None else None).agg(F.count(F.lit(1)))
-    level_cols = [x for x in wide.columns if x != rows]
-    cells = [
-        F.struct(F.lit(lv).alias(columns), F.coalesce(F.col(f"`{lv}`"), F.lit(0)).cast("bigint").alias(count_name))
-        for lv in level_cols
-    ]
-    if not cells:
-        return clean.select(r, c, F.lit(0).cast("bigint").alias(count_name)).limit(0)
-    return wide.select(r, F.inline(F.array(*cells)))
+    counts = df.where(r.isNotNull() & c.isNotNull()).groupBy(r.alias("_r"), c.alias("_c")).agg(F.count(F.lit(1)).alias("_n"))
+    levels = [x["_c"] for x in counts.select("_c").distinct().collect()]
+    if not levels:
+        return counts.select(F.col("_r").alias(rows), F.col("_c").alias(columns), F.col("_n").alias(count_name))
+    cells = counts.select("_r").distinct().select("_r", F.explode(F.array(*[F.lit(x) for x in levels])).alias("_c"))
+    return cells.join(counts, ["_r", "_c"], "left").select(
+        F.col("_r").alias(rows), F.col("_c").alias(columns), F.coalesce("_n", F.lit(0)).cast("bigint").alias(count_name)
+    )
 
 
 def group_stats(

@@ -125,7 +125,7 @@ def categorical_levels(df: DataFrame, column: str, code_column: str = "code") ->
 
     require_columns(df, [column])
     levels = df.select(qcol(column)).where(qcol(column).isNotNull()).distinct()
-    ranked = ordinal_rank(levels, order_by=[column], output="_pos")
+    ranked = ordinal_rank(levels, column, output="_pos")
     return ranked.select(qcol(column), (F.col("_pos") - 1).cast("int").alias(code_column))
 
 

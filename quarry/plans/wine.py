@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from functools import reduce
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -320,25 +321,21 @@ def wine_type_forest(spark: SparkSession, root: str, parallelism: int = 8) -> Da
     )
 
 
-FEATURE_SETS = {
-    "sugar_density_interaction": (["residual_sugar", "density", "pH", "type", "dens_rsugar"],
-                                  {"dens_rsugar": ("density", "residual_sugar")}),
-    "sugar_squared": (["residual_sugar", "density", "pH", "type", "rsugar_sq"], {"rsugar_sq": ("residual_sugar", "residual_sugar")}),
-    "acids_and_sulfur": (["fixed_acidity", "volatile_acidity", "citric_acid", "free_sulfur_dioxide",
-                          "total_sulfur_dioxide", "total_free_so2"],
-                         {"total_free_so2": ("free_sulfur_dioxide", "total_sulfur_dioxide")}),
-    "all_measures": (REGRESSORS + ["type"], {}),
-}
+def feature_terms() -> dict[str, dict[str, tuple[str, str]]]:
+    """Candidate sets by the terms they add to the plain measures: none, all squares, all pairwise products, or both."""
+    squares = {f"{m}_squared": (m, m) for m in REGRESSORS}
+    products = {f"{a}_x_{b}": (a, b) for a, b in combinations(REGRESSORS, 2)}
+    return {"measures": {}, "squares": squares, "products": products, "squares_and_products": squares | products}
 
 
 def wine_feature_set_comparison(spark: SparkSession, root: str, parallelism: int = 8) -> DataFrame:
-    """Rank candidate feature lists for alcohol (with interaction and squared
-    terms built from raw measures, then population-scaled inside each fold)
+    """Rank candidate feature lists for alcohol (with products and squares
+    built from raw measures, then population-scaled inside each fold)
     by 5-fold cross-validated mean squared error of least squares."""
     train, _ = train_test(spark, root)
-    terms = {name: expr for _, (_, t) in FEATURE_SETS.items() for name, expr in t.items()}
-    train = train.withColumns({n: F.col(a) * F.col(b) for n, (a, b) in terms.items()})
-    sets = {name: alcohol_stages(cols) for name, (cols, _) in FEATURE_SETS.items()}
+    candidates = feature_terms()
+    train = train.withColumns({n: F.col(a) * F.col(b) for n, (a, b) in candidates["squares_and_products"].items()})
+    sets = {name: alcohol_stages([*REGRESSORS, "type", *terms]) for name, terms in candidates.items()}
     return compare_feature_sets(train, sets, lambda _: linear_model(label="alcohol"), k=5, seed=10,
                                 metric="mse", label="alcohol", parallelism=parallelism)
 

@@ -7,14 +7,16 @@ import uuid
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quarry.functions.scalar import natural_log, positive_mod, round_half_even, safe_divide, threshold_flag
 from quarry.operators import distributions as D
 from quarry.operators.features import ZScoreScaler, pairwise_features, polynomial_features, standardize
 from quarry.operators.quality import flag_levels, flag_missing, flag_range, level_counts, min_max, null_counts, schema_profile
-from quarry.operators.ranking import exact_quantiles, ordinal_rank
+from quarry.operators.ranking import exact_quantiles, hash_rank, ordinal_rank
 from quarry.operators.relational import full_outer_fold, join_aggregates, positional_align
+from quarry.session import scratch_path
 from quarry.operators.sampling import assign_folds, random_split, sample_batches, stratified_split
 from quarry.operators.summaries import crosstab, row_and_distinct_counts, value_counts
 from quarry.operators.transform import categorical_levels, select_except, sentinel_to_null
@@ -179,11 +181,28 @@ def test_ordinal_rank_matches_row_number_under_skew(spark):
     # One hot group holds most rows; ranks must still be 1..n per group.
     rows = [("hot", i) for i in range(3000)] + [("cold", i) for i in range(7)] + [(None, i) for i in range(5)]
     df = spark.createDataFrame(rows, "g string, k int").repartition(5)
-    ranked = ordinal_rank(df, ["k"], ["g"], num_partitions=6)
-    for r in ranked.collect():
+    for r in ordinal_rank(df, "k", ["g"]).collect():
         assert r["position"] == r["k"] + 1
 
 
+def test_ranks_of_many_wide_rows_are_complete(spark):
+    n = 2_000_000
+    df = spark.range(n).select(
+        "id", F.when(F.col("id") % 3 < 2, 0).otherwise(F.col("id") % 1000).alias("v"), F.sha1(F.col("id").cast("string")).alias("wide"),
+        F.xxhash64("id").alias("h"),
+    )
+    for ranked in (ordinal_rank(df, "v"), hash_rank(df.withColumn("g", F.lit("all")), "h", ["g"])):
+        path = scratch_path(spark, "ranks")
+        ranked.write.parquet(path)
+        got = spark.read.parquet(path).agg(
+            F.count("*"), F.count_distinct("position"), F.min("position"), F.max("position"), F.count_distinct("id")
+        ).first()
+        assert tuple(got) == (n, n, 1, n, n)
+    steps = Window.orderBy("position")
+    sample = ordinal_rank(df.where("id < 20000"), "v").withColumn("before", F.lag("v").over(steps))
+    assert sample.where("before > v").count() == 0
+
+
 def test_positional_align_pads_shorter_list(spark):
     df = spark.createDataFrame([("d", 1, 10), ("d", 2, 11), ("o", 3, 20), ("d", 4, 12)], "roof string, id int, v int")
     got = sorted(tuple(r) for r in positional_align(df, "roof", "id", "v", ["d", "o"], ["dv", "ov"]).collect())
@@ -240,9 +259,27 @@ def test_sample_batches_exact_sizes(spark):
     assert sorted(tuple(r) for r in out.collect()) == sorted(tuple(r) for r in again.collect())
 
 
-def test_sample_batches_plan_limits_before_shuffle(spark):
-    plan = sample_batches(spark.range(100), 3, 2, 1)._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in plan
+def test_sample_batches_of_small_tables(spark):
+    df = spark.range(5)
+    assert sample_batches(df, 20, 5, seed=1).count() == 100
+    assert sample_batches(df.limit(0), 20, 5, seed=1).count() == 0
+
+
+def test_copies_share_a_fold(spark):
+    df = spark.range(400).select((F.col("id") % 90).alias("a"), (F.col("id") % 2).alias("c"))
+    folds = assign_folds(df, 5, 3, ["c"])
+    assert folds.count() == 400
+    assert folds.groupBy("a", "c").agg(F.count_distinct("fold").alias("n")).where("n > 1").count() == 0
+
+
+def test_statistics_need_no_cross_join(spark):
+    df = spark.range(1000).select(F.col("id").cast("double").alias("x"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for out in (D.histogram(df, "x", 20), D.tail_probability(df, "x", 3.0)):
+            assert "Cartesian" not in out._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 def test_profiles(spark):
@@ -263,30 +300,34 @@ def test_crosstab_zero_cells(spark):
     assert got == {("a", "x"): 1, ("a", "y"): 1, ("b", "x"): 1, ("b", "y"): 0}
 
 
+def test_crosstab_keeps_labels_as_stored(spark):
+    df = spark.createDataFrame([("a", "Sun"), ("a", "sun"), ("b", "s`n")], "r string, c string")
+    assert {(r["r"], r["c"]): r["count"] for r in crosstab(df, "r", "c").where("count > 0").collect()} == {
+        ("a", "Sun"): 1, ("a", "sun"): 1, ("b", "s`n"): 1,
+    }
+    assert crosstab(df.limit(0), "r", "c").count() == 0
+
+
 def test_levels_sorted_by_bytes(spark):
     df = spark.createDataFrame([("grass",), ("FieldTurf",), (None,), ("grass",), ("Grass ",)], "s string")
     got = [tuple(r) for r in categorical_levels(df, "s").orderBy("code").collect()]
     assert got == [("FieldTurf", 0), ("Grass ", 1), ("grass", 2)]
 
 
-def test_table_edit_sequence(spark):
+def test_table_edits_leave_unknown_values_alone(spark):
     db = "edits_" + uuid.uuid4().hex[:8]
     catalog.create_database(spark, db, spark.conf.get("spark.checkpoint.dir") + "/" + db)
-    t = f"{db}.recent"
+    scores = f"{db}.scores"
     try:
-        catalog.create_table(spark, t, "a BIGINT, b BIGINT")
-        catalog.create_table(spark, t, "a BIGINT, b BIGINT")
-        rows = [(4, 11), (5, 1), (6, 5), (2, 6), (1, 6), (3, 1)]
-        catalog.insert_rows(spark, t, spark.createDataFrame(rows, "a long, b long"))
-        catalog.insert_rows(spark, t, spark.createDataFrame([(5,)], "a long"))
-        assert spark.table(t).where("b IS NULL").count() == 1
-        catalog.delete_where(spark, t, (F.col("a") > 6) | (F.col("b") > 6))
-        assert spark.table(t).where("b IS NULL").count() == 1
-        catalog.update_where(spark, t, {"b": 4}, F.col("b").isNull())
-        got = sorted(tuple(r) for r in spark.table(t).collect())
-        assert got == sorted([(5, 1), (6, 5), (2, 6), (1, 6), (3, 1), (5, 4)])
-        assert catalog.list_tables(spark, db).count() == 1
-        catalog.drop_table(spark, t)
+        catalog.create_table(spark, scores, "game BIGINT, points BIGINT, yards BIGINT")
+        known = spark.createDataFrame([(70, 35, 410), (71, 3, None), (72, None, 280)], "game long, points long, yards long")
+        catalog.insert_rows(spark, scores, known)
+        catalog.insert_rows(spark, scores, spark.createDataFrame([(73,)], "game long"))
+        catalog.delete_where(spark, scores, F.col("points") > 30)
+        assert {r["game"] for r in spark.table(scores).collect()} == {71, 72, 73}
+        catalog.update_where(spark, scores, {"yards": 0}, F.col("yards").isNull())
+        assert {r["game"]: (r["points"], r["yards"]) for r in spark.table(scores).collect()} == {71: (3, 0), 72: (None, 280), 73: (None, 0)}
+        catalog.drop_table(spark, scores)
         assert catalog.list_tables(spark, db).count() == 0
     finally:
         catalog.drop_database(spark, db)
