@@ -18,18 +18,19 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
 from quarry.functions import qcol
 
 MARK = "▁"
 _MARKED_WORD = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
-#: Words that a Python process remembers (about 100 MB).
-REMEMBERED = 400_000
-#: Characters whose words are sorted together.
-BLOCK_CHARS = 4_000_000
+#: Words that a Python process remembers (about 60 MB).
+REMEMBERED = 250_000
+#: Texts whose words are sorted together.
+BLOCK_ROWS = 500
 
 
 @dataclass(frozen=True)
@@ -156,7 +157,8 @@ class Encoder:
             yield word, parts[::-1]
             before = word
 
-    def _encode(self, texts: list[str | None]) -> Iterator[np.ndarray | None]:
+    def __call__(self, texts: list[str | None]) -> list[bytes | None]:
+        """Each text's piece ids as 32-bit numbers."""
         split = [None if t is None else _MARKED_WORD.findall((MARK + t).replace(" ", MARK)) if t else [] for t in texts]
         if len(self._ids) >= REMEMBERED:
             self._ids.clear()
@@ -165,14 +167,7 @@ class Encoder:
         for word, parts in self.segment(sorted(new)):
             self._ids[word] = b"".join(map(self._coded.__getitem__, parts))
         look = self._ids.__getitem__
-        for words in split:
-            yield None if words is None else np.frombuffer(b"".join(map(look, words)), np.int32)
-
-    def __call__(self, texts: pd.Series) -> pd.Series:
-        # Words in memory take ten times the text's room, so only some texts are split at once.
-        block = np.cumsum(texts.str.len().fillna(0).to_numpy()) // BLOCK_CHARS
-        parts = np.split(texts.to_numpy(dtype=object), np.flatnonzero(np.diff(block)) + 1)
-        return pd.Series(list(chain.from_iterable(map(self._encode, parts))), dtype=object)
+        return [None if words is None else b"".join(map(look, words)) for words in split]
 
 
 class _PieceBytes(dict):
@@ -196,30 +191,36 @@ class Decoder:
         self.parts |= {i: bytes([b]) for b, i in vocabulary.byte_ids.items()}
         self.parts[vocabulary.unknown_id] = "\ufffd".encode()
 
-    def __call__(self, ids: pd.Series) -> pd.Series:
-        look = self.parts.__getitem__
-        return pd.Series([None if x is None else b"".join(map(look, x.tolist()))[1:].decode(errors="replace") for x in ids], dtype=object)
-
-
-def _applied(df: DataFrame, vocabulary: Vocabulary, worker: str, column: Column, result: DataType) -> Column:
-    held = df.sparkSession.sparkContext.broadcast(vocabulary)  # as large as the model file
-
-    @F.pandas_udf(result)
-    def apply(values: pd.Series) -> pd.Series:
-        return getattr(held.value, worker)(values)
-
-    return apply(column)
+    def __call__(self, ids: list[int]) -> str:
+        return b"".join(map(self.parts.__getitem__, ids))[1:].decode(errors="replace")
 
 
 def encode_pieces(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col``, the text as ``text`` and its ``piece_ids``.
+    """``id_col``, ``piece_ids`` and whether decoding them gives the text back (``restored``).
 
-    NULL stays NULL and an empty text has no pieces.  A character outside the
+    NULL stays NULL, and an empty text has no pieces.  A character outside the
     vocabulary becomes the pieces of its UTF-8 bytes, or the unknown piece
     where the model has none for bytes.
     """
-    piece_ids = _applied(docs, vocabulary, "encoder", qcol(text_col), ArrayType(IntegerType()))
-    return docs.select(qcol(id_col), qcol(text_col).alias("text"), piece_ids.alias("piece_ids"))
+    held = docs.sparkSession.sparkContext.broadcast(vocabulary)  # as large as the model file
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, decoder = held.value.encoder, held.value.decoder
+        for batch in batches:
+            # Words in memory take ten times the text's room, so only some texts are split at once.
+            for part in (batch.slice(start, BLOCK_ROWS) for start in range(0, batch.num_rows, BLOCK_ROWS)):
+                texts = part.column(1).to_pylist()
+                found = encoder(texts)
+                ends = np.cumsum([0, *(len(x or b"") // 4 for x in found)], dtype=np.int32)
+                values = np.frombuffer(b"".join(filter(None, found)), np.int32)
+                ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(values), mask=pa.array([x is None for x in found]))
+                restored = [x and decoder(np.frombuffer(x, np.int32).tolist()) == t if t else None if t is None else True for x, t in zip(found, texts)]
+                yield pa.RecordBatch.from_arrays([part.column(0), ids, pa.array(restored, pa.bool_())], [id_col, "piece_ids", "restored"])
+
+    schema = StructType(
+        [StructField(id_col, docs.schema[id_col].dataType), StructField("piece_ids", ArrayType(IntegerType())), StructField("restored", BooleanType())]
+    )
+    return docs.select(qcol(id_col), qcol(text_col).alias("text")).mapInArrow(encode, schema)
 
 
 def decode_pieces(encoded: DataFrame, vocabulary: Vocabulary, ids_col: str = "piece_ids", name: str = "decoded") -> DataFrame:
@@ -228,4 +229,10 @@ def decode_pieces(encoded: DataFrame, vocabulary: Vocabulary, ids_col: str = "pi
     The text comes back exactly, except that the mark itself turns into a blank
     and that unknown pieces become replacement characters.
     """
-    return encoded.withColumn(name, _applied(encoded, vocabulary, "decoder", qcol(ids_col), StringType()))
+    held = encoded.sparkSession.sparkContext.broadcast(vocabulary)
+
+    @F.pandas_udf(StringType())
+    def decode(ids: pd.Series) -> pd.Series:
+        return pd.Series([None if x is None else held.value.decoder(x.tolist()) for x in ids], dtype=object)
+
+    return encoded.withColumn(name, decode(qcol(ids_col)))

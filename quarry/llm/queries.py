@@ -14,7 +14,7 @@ from quarry.llm.decontamination import benchmark_hits, contamination_report
 from quarry.llm.licenses import license_notices
 from quarry.llm.lines import drop_boilerplate
 from quarry.llm.near_duplicates import near_duplicate_classes
-from quarry.llm.pieces import Vocabulary, decode_pieces, encode_pieces
+from quarry.llm.pieces import Vocabulary, encode_pieces
 from quarry.llm.quality import document_quality
 from quarry.llm.rules import adaptive_quality
 from quarry.llm.toxicity import toxicity_score, train_toxicity
@@ -58,11 +58,7 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 def piece_encoding(spark: SparkSession, root: str) -> DataFrame:
     """Piece ids of every document, and whether decoding them restores its text."""
-    vocabulary = Vocabulary.load()
-    encoded = encode_pieces(read_table(spark, root, "documents"), vocabulary)
-    return decode_pieces(encoded, vocabulary).select(
-        "doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), F.col("decoded").eqNullSafe(F.col("text")).alias("restored")
-    )
+    return encode_pieces(read_table(spark, root, "documents"), Vocabulary.load()).withColumn("n_pieces", F.size("piece_ids"))
 
 
 def line_dedup(spark: SparkSession, root: str) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -137,8 +137,6 @@ def vocabulary():
 def test_pieces_equal_the_library_and_decode(spark, vocabulary):
     from sentencepiece import SentencePieceProcessor
 
-    import os
-
     model = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     rng = random.Random(1)
     texts = ["", " ", "  two  blanks ", "line\nbreak\ttab", "漢字 ‱ \U0001f600", "</s> <unk> <0x0A>", "aaaaaaaaaaaa" * 20, "é" * 5000]
@@ -148,7 +146,7 @@ def test_pieces_equal_the_library_and_decode(spark, vocabulary):
     rows = {r.doc_id: r for r in encoded.collect()}
     for i, text in enumerate(texts):
         assert rows[i].piece_ids == model.encode(text)
-        assert rows[i].decoded == text
+        assert rows[i].decoded == text and rows[i].restored
     assert rows[len(texts)].piece_ids is None and rows[len(texts)].decoded is None
 
 
@@ -166,4 +164,4 @@ def test_highest_score_wins_in_unigram_models():
     for word, parts in small.encoder.segment(words):
         assert "".join(parts) == word
         assert sum(pieces[p] for p in parts) == pytest.approx(best(word))
-    assert small.encoder(pd.Series(["c"]))[0].tolist() == [0, 99]
+    assert np.frombuffer(small.encoder(["c"])[0], np.int32).tolist() == [0, 99]
