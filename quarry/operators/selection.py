@@ -21,6 +21,7 @@ from pyspark import StorageLevel
 from functools import reduce
 
 from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 from quarry.operators.features import fit_stages
 from quarry.operators.linear_paths import fold_moments, squared_error
 from quarry.operators.linear_paths import solve as solve_moments
+from quarry.operators.logistic_paths import design, fit_paths, losses
 from quarry.operators.metrics import classification_metrics, regression_metrics
 from quarry.operators.sampling import assign_folds
 
@@ -180,10 +182,10 @@ def _score_all(test: DataFrame, models: list, metric: str, label: str) -> list[f
     return [math.sqrt(v) for v in vals] if metric == "rmse" else vals
 
 
-def _linear_settings(est) -> tuple[float, float] | None:
+def _penalty_of(est, kind: type) -> tuple[float, float] | None:
     """(regParam, elasticNetParam) when ``est`` is an unstandardised MLlib
-    least-squares model with an intercept, else None."""
-    if not isinstance(est, LinearRegression):
+    model of this ``kind`` with an intercept, else None."""
+    if not isinstance(est, kind):
         return None
     if est.getStandardization() or not est.getFitIntercept() or (est.isSet("weightCol") and est.getWeightCol()):
         return None
@@ -214,12 +216,14 @@ def grid_search(
     Least-squares grids (MLlib ``LinearRegression`` without internal
     standardisation, scored by MSE or RMSE) are solved from per-fold
     moments: one aggregation per fold for the whole grid (see
-    :mod:`quarry.operators.linear_paths`).  Other models are fitted with
+    :mod:`quarry.operators.linear_paths`).  Logistic grids scored by log-loss
+    are fitted together, with one aggregation per Newton step (see
+    :mod:`quarry.operators.logistic_paths`).  Other models are fitted with
     MLlib, concurrently, and all grid points of a fold are scored in one
     pass.  The winner is refitted with MLlib on all rows either way.
     ``compact=False`` keeps the input's partitioning, which suits forests
     whose per-level work is large enough to spread over tasks.
-    ``penalty(params, info)`` may give a least-squares grid point's
+    ``penalty(params, info)`` may give a linear or logistic grid point's
     ``(regParam, elasticNetParam)`` directly, so no estimator object is built
     per grid point and fold.
     """
@@ -229,8 +233,10 @@ def grid_search(
     try:
         feat = [fit_stages(feature_stages, folds.train(i)) for i in range(k)]
         probe = make_model(grid[0], {"n": 1, "label_sd": 1.0})
-        if _linear_settings(probe) is not None and metric in ("mse", "rmse"):
-            settings_for = penalty or (lambda p, info: _linear_settings(make_model(p, info)))
+        settings_for = penalty or (lambda p, info: _penalty_of(make_model(p, info), type(probe)))
+        if _penalty_of(probe, LogisticRegression) and metric == "log_loss":
+            scores = _logistic_grid_scores(folds, feat, settings_for, grid, label, probe.getFeaturesCol())
+        elif _penalty_of(probe, LinearRegression) and metric in ("mse", "rmse"):
             scores = _linear_grid_scores(folds, feat, settings_for, grid, metric, label, probe.getFeaturesCol())
         else:
             # Like MLlib's CrossValidator, each fold's featurised training and
@@ -294,6 +300,18 @@ def _linear_grid_scores(folds, feat, settings_for, grid, metric, label, features
     return [per_fold[i][j] for j in range(len(grid)) for i in range(k)]
 
 
+def _logistic_grid_scores(folds, feat, settings_for, grid, label, features) -> list[float]:
+    """Held-out log-loss of a logistic grid, all points of a fold fitted together."""
+    per_fold = []
+    for i in range(folds.k):
+        train = design(feat[i].transform(folds.train(i)), features, label).persist(StorageLevel.MEMORY_AND_DISK)
+        info = {"n": train.count(), "label_sd": 1.0}
+        fitted = fit_paths(train, [settings_for(p, info) for p in grid])
+        train.unpersist()
+        per_fold.append(losses(design(feat[i].transform(folds.test(i)), features, label), fitted).tolist())
+    return [fold[j] for j in range(len(grid)) for fold in per_fold]
+
+
 def compare_feature_sets(
     df: DataFrame,
     feature_sets: Mapping[str, Sequence],

@@ -58,7 +58,6 @@ EN_L1_RATIOS = [0.1, 0.2, 0.3, 0.5, 0.75, 0.9, 0.95, 0.98, 0.99, 1.0]
 EN_ALPHAS_PER_RATIO = 50
 LOGISTIC_CS = 100
 LOGISTIC_EN_RATIOS = [0.1, 0.2, 0.3, 0.6, 0.9, 0.95, 0.99, 1.0]
-LOGISTIC_EN_CS = 5
 TREE_DEPTHS = list(range(2, 15))
 CLASS_TREE_DEPTHS = list(range(2, 10))
 TREE_LEAVES = [3, 5, 10, 50, 100]
@@ -195,7 +194,7 @@ def _colour_fit(spark: SparkSession, root: str, c: float | None):
     data = feats.transform(rows)
     n = data.count()
     reg, enp = logistic_params(c, n) if c is not None else (0.0, 0.0)
-    model = logistic_model(reg, enp, label="type", precise=True).fit(data)
+    model = logistic_model(reg, enp, label="type").fit(data)
     return model, data
 
 
@@ -215,7 +214,7 @@ def wine_type_logistic_unpenalised(spark: SparkSession, root: str) -> DataFrame:
     """Unpenalised logistic model of colour: coefficients, plus its log-loss
     and accuracy on the held-out split."""
     train, test = train_test(spark, root, 42)
-    fitted = fit_stages([*colour_stages(), logistic_model(0.0, 0.0, label="type", precise=True)], train)
+    fitted = fit_stages([*colour_stages(), logistic_model(0.0, 0.0, label="type")], train)
     coefs = coefficient_table(spark, fitted.stages[-1], MEASURES)
     m = classification_metrics(fitted.transform(test), "type").first()
     return coefs.withColumn("test_log_loss", F.lit(float(m["log_loss"]))).withColumn("test_accuracy", F.lit(float(m["accuracy"])))
@@ -261,30 +260,37 @@ def wine_alcohol_elastic_net_cv(spark: SparkSession, root: str, parallelism: int
     return _grid_table(result, {"best_test_rmse": float(test_rmse)})
 
 
-def _colour_search(spark, root, grid, make, parallelism, compact=True):
+def _colour_search(spark, root, grid, make, parallelism, compact=True, penalty=None):
     train, test = train_test(spark, root, 42)
     result = grid_search(train, colour_stages(), make, grid, k=5, seed=7, metric="log_loss",
-                         label="type", strata=["type"], parallelism=parallelism, compact=compact)
+                         label="type", strata=["type"], parallelism=parallelism, compact=compact, penalty=penalty)
     m = classification_metrics(result.model.transform(test), "type").first()
     return _grid_table(result, {"best_test_log_loss": float(m["log_loss"]), "best_test_accuracy": float(m["accuracy"])})
 
 
+def colour_grid(ratios: list[float]) -> list[dict]:
+    """Logistic penalties: 100 values of C from 1e-4 to 1e4 for every L1 ratio."""
+    return param_grid(C=log_grid(1e-4, 1e4, LOGISTIC_CS), l1_ratio=ratios)
+
+
+def colour_penalty(p: dict, info: dict) -> tuple[float, float]:
+    return logistic_params(p["C"], info["n"], p["l1_ratio"])
+
+
+def colour_logistic(p: dict, info: dict):
+    return logistic_model(*colour_penalty(p, info), label="type")
+
+
 def wine_type_logistic_l1_cv(spark: SparkSession, root: str, parallelism: int = 8) -> DataFrame:
     """L1 colour classifier tuned on log-loss over 100 values of C (1e-4 to
     1e4) with 5 stratified folds; grid table with held-out scores."""
-    grid = [{"C": c} for c in log_grid(1e-4, 1e4, LOGISTIC_CS)]
-    return _colour_search(spark, root, grid,
-                          lambda p, info: logistic_model(*logistic_params(p["C"], info["n"], 1.0), label="type"), parallelism)
+    return _colour_search(spark, root, colour_grid([1.0]), colour_logistic, parallelism, penalty=colour_penalty).drop("l1_ratio")
 
 
 def wine_type_logistic_elastic_net_cv(spark: SparkSession, root: str, parallelism: int = 8) -> DataFrame:
-    """Elastic-net colour classifier tuned on log-loss over C values and
-    eight L1 ratios with 5 stratified folds."""
-    grid = param_grid(C=log_grid(1e-4, 1e4, LOGISTIC_EN_CS), l1_ratio=LOGISTIC_EN_RATIOS)
-    return _colour_search(
-        spark, root, grid,
-        lambda p, info: logistic_model(*logistic_params(p["C"], info["n"], p["l1_ratio"]), label="type"), parallelism,
-    )
+    """Elastic-net colour classifier tuned on log-loss over 100 values of C
+    and eight L1 ratios with 5 stratified folds."""
+    return _colour_search(spark, root, colour_grid(LOGISTIC_EN_RATIOS), colour_logistic, parallelism, penalty=colour_penalty)
 
 
 def wine_alcohol_tree(spark: SparkSession, root: str, parallelism: int = 8) -> DataFrame:
@@ -346,7 +352,6 @@ STUDY_EN_RATIOS = [0.1, 0.5, 0.9, 1.0]
 STUDY_TREE_DEPTHS = [2, 4, 6, 8, 10, 12, 14]
 STUDY_LEAVES = [5, 50]
 STUDY_FOREST = {"features": [2, 4], "maxDepth": [6, 13], "minInstancesPerNode": [5]}
-STUDY_CS = 12
 
 
 def wine_alcohol_regression_study(spark: SparkSession, root: str, parallelism: int = 8) -> DataFrame:
@@ -386,18 +391,15 @@ def wine_type_classification_study(spark: SparkSession, root: str, parallelism:
     st = colour_stages()
     lab = "type"
 
-    def tune(grid, make, compact=True):
+    def tune(grid, make, compact=True, penalty=None):
         return grid_search(train, st, make, grid, k=5, seed=7, metric="log_loss", label=lab, strata=[lab],
-                           parallelism=parallelism, compact=compact).model
+                           parallelism=parallelism, compact=compact, penalty=penalty).model
 
-    cs = [{"C": c} for c in log_grid(1e-4, 1e4, STUDY_CS)]
     models = {
         "logistic": fit_stages([*st, logistic_model(label=lab)], train),
-        "logistic_l1": tune(cs, lambda p, i: logistic_model(*logistic_params(p["C"], i["n"], 1.0), label=lab)),
-        "logistic_l2": tune(cs, lambda p, i: logistic_model(*logistic_params(p["C"], i["n"], 0.0), label=lab)),
-        "logistic_elastic_net": tune(
-            param_grid(C=log_grid(1e-2, 1e2, 5), l1_ratio=STUDY_EN_RATIOS),
-            lambda p, i: logistic_model(*logistic_params(p["C"], i["n"], p["l1_ratio"]), label=lab)),
+        "logistic_l1": tune(colour_grid([1.0]), colour_logistic, penalty=colour_penalty),
+        "logistic_l2": tune(colour_grid([0.0]), colour_logistic, penalty=colour_penalty),
+        "logistic_elastic_net": tune(colour_grid(LOGISTIC_EN_RATIOS), colour_logistic, penalty=colour_penalty),
         "tree": tune(param_grid(maxDepth=[2, 3, 4, 5, 6, 7, 8, 9], minInstancesPerNode=STUDY_LEAVES),
                      lambda p, i: tree_classifier(int(p["maxDepth"]), int(p["minInstancesPerNode"]), label=lab)),
         "forest": tune(param_grid(**STUDY_FOREST),

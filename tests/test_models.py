@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import linear_paths as lp
+from quarry.operators import logistic_paths
 from quarry.operators.features import fit_stages
 from quarry.operators.models import linear_model
 from quarry.plans import concrete, power, wine
@@ -124,6 +125,34 @@ def test_moment_solver_matches_mllib(spark):
     data.unpersist()
 
 
+def test_logistic_paths_are_optimal(spark):
+    rows = wine.stacked(spark, SF)
+    data = logistic_paths.design(fit_stages(wine.colour_stages(), rows).transform(rows), "features", "type").cache()
+    settings = [(0.3, 1.0), (0.01, 1.0), (1e-5, 1.0), (0.01, 0.0), (1e-3, 0.3), (1e-6, 0.5)]
+    fitted = logistic_paths.fit_paths(data, settings)
+    local = data.collect()
+    x, y = np.array([r["x"] for r in local]), np.array([r["y"] for r in local])
+    for (reg, enp), b in zip(settings, fitted):
+        z = x @ b
+        slope = x.T @ (1 / (1 + np.exp(-z)) - y) / len(y)
+        assert abs(slope[0]) < 1e-6
+        w, slope = b[1:], slope[1:] + reg * (1 - enp) * b[1:]
+        assert slope[w != 0] == pytest.approx(-reg * enp * np.sign(w[w != 0]), abs=1e-6)
+        assert (np.abs(slope[w == 0]) <= reg * enp + 1e-6).all()
+    want = [np.mean(np.logaddexp(0, x @ b) - y * (x @ b)) for b in fitted]
+    assert logistic_paths.losses(data, fitted) == pytest.approx(want, rel=1e-6)
+    data.unpersist()
+
+
+def test_colour_grid_covers_all_penalties(spark):
+    out = wine.wine_type_logistic_l1_cv(spark, SF).collect()
+    assert len(out) == 100 and sorted(r["rank"] for r in out) == list(range(1, 101))
+    # The strongest penalty leaves the share of red wines alone to go by.
+    weakest_fit = max(out, key=lambda r: r["mean_log_loss"])
+    assert out[0]["mean_log_loss"] < weakest_fit["mean_log_loss"] / 3
+    assert out[0]["best_test_accuracy"] > 0.9
+
+
 def test_grid_search_picks_best_and_refits(spark):
     from quarry.operators.selection import grid_search
 
