@@ -20,19 +20,16 @@ def connected_components(links: DataFrame) -> DataFrame:
         .distinct()
         .checkpoint()
     )
-    before = None
     while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
-        if state == before:
-            return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
-        before = state
         both = edges.union(edges.select("low", "high")).toDF("node", "next")
-        smallest = both.groupBy("node").agg(F.min("next").alias("least")).select("node", F.least("node", "least").alias("least"))
+        nearest = both.groupBy("node").agg(F.min("next").alias("least"), F.count("*").alias("n"))
+        # In a star, whoever has a smaller neighbour has no other.
+        if nearest.where("least < node AND n > 1").isEmpty():
+            return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
         large = (
             both.where(F.col("next") > F.col("node"))
-            .join(smallest, "node")
+            .join(nearest.select("node", F.least("node", "least").alias("least")), "node")
             .select(F.col("next").alias("high"), F.col("least").alias("low"))
-            .distinct()
         )
         smallest = large.groupBy("high").agg(F.min("low").alias("least"))
         edges = (
