@@ -13,7 +13,7 @@ from bisect import bisect_left
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,6 +28,8 @@ SIMILARITY = 0.8
 #: miss all ENTRIES entries about once in 3,000 pairs.
 SAMPLED = 5
 ENTRIES = 20
+#: Size of a text's bitmap of shingles, in 64-bit numbers.
+BITMAP_LONGS = 16
 _SEEDS = mix(np.arange(1, ENTRIES + 1, dtype=np.uint64)) | np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -67,6 +69,13 @@ def order_sketch(text: str | None) -> list[int]:
     return [*mix(np.concatenate(entries)).view(np.int64).tolist(), n]
 
 
+def shingle_bitmap(text: str | None) -> np.ndarray:
+    """A bitmap with one bit set for each of the text's labelled shingles, some of which share one."""
+    bits = np.zeros(64 * BITMAP_LONGS, bool)
+    bits[mix(labelled_shingles(text)) % np.uint64(len(bits))] = True
+    return np.packbits(bits).view(np.int64)
+
+
 def _longest_rise(values: np.ndarray) -> int:
     """Length of the longest strictly rising subsequence."""
     if (values[1:] > values[:-1]).all():
@@ -105,6 +114,11 @@ def _shingles(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: labelled_shingles(t).view(np.int64))
 
 
+@F.pandas_udf(T.ArrayType(T.LongType()))
+def _bitmap(texts: pd.Series) -> pd.Series:
+    return texts.map(shingle_bitmap)
+
+
 @F.pandas_udf(T.BooleanType())
 def _similar(a: pd.Series, b: pd.Series) -> pd.Series:
     found, last, held = [], None, None
@@ -115,6 +129,12 @@ def _similar(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(found, dtype=bool)
 
 
+def _shared_at_most(one: str, other: str) -> Column:
+    """Upper bound of the shingles of text ``one`` that text ``other`` has too: each bit that ``other`` lacks stands for one it lacks."""
+    lacking = F.zip_with(f"bitmap_{one}", f"bitmap_{other}", lambda x, y: F.bit_count(x.bitwiseAND(F.bitwise_not(y))))
+    return F.col(f"size_{one}") - F.aggregate(lacking, F.lit(0), lambda total, n: total + n)
+
+
 def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of ``pairs`` (a, b) whose texts are similar."""
     left, right = (texts.select(F.col("text_key").alias(side), F.col("text").alias(f"text_{side}")) for side in "ab")
@@ -128,7 +148,8 @@ def _unlinked_pairs(crowded: DataFrame, roots: DataFrame, texts: DataFrame) -> D
     s * (n + m) / (1 + s) of them.  Shingles that no other text in question has
     can't be among those, which limits the sizes of a text's partners.  A text
     goes on only if an entry holds such a partner, so a large group of copies
-    with a few stragglers isn't expanded into pairs.
+    with a few stragglers isn't expanded into pairs.  Bitmaps of the shingles
+    then rule out most pairs before any text is sent to another.
     """
     placed = crowded.where("n > 2").join(roots.withColumnRenamed("node", "text_key"), "text_key", "left")
     placed = placed.select("entry", "code", "text_key", F.coalesce("root", "text_key").alias("root"))
@@ -156,18 +177,21 @@ def _unlinked_pairs(crowded: DataFrame, roots: DataFrame, texts: DataFrame) -> D
     )
     hopeful = bounded.join(by_size, ["entry", "code"]).where(partner).drop("bands").checkpoint()
     held = hopeful.groupBy("text_key", "root", "size", "reach").agg(F.sort_array(F.collect_list(F.struct("entry", "code"))).alias("held"))
+    bitmaps = texts.join(held.select("text_key"), "text_key").select("text_key", _bitmap("text").alias("bitmap"))
     # A pair that shares several entries appears at the first of them alone.
-    at_entry = held.select("*", F.posexplode("held").alias("place", "at")).select(
-        "text_key", "root", "size", "reach", "at.entry", "at.code", F.slice(F.col("held")["code"], F.lit(1), F.col("place")).alias("earlier")
+    at_entry = held.join(bitmaps, "text_key").select("*", F.posexplode("held").alias("place", "at")).select(
+        "text_key", "root", "size", "reach", "bitmap", "at.entry", "at.code", F.slice(F.col("held")["code"], F.lit(1), F.col("place")).alias("earlier")
     )
     one, other = (
-        at_entry.select("entry", "code", *[F.col(c).alias(f"{c}_{side}") for c in ("text_key", "root", "size", "reach", "earlier")])
+        at_entry.select("entry", "code", *[F.col(c).alias(f"{c}_{side}") for c in ("text_key", "root", "size", "reach", "bitmap", "earlier")])
         for side in "ab"
     )
+    needed = SIMILARITY / (1 + SIMILARITY) * (F.col("size_a") + F.col("size_b")) - 1e-6
     return (
         one.join(other, ["entry", "code"])
         .where("text_key_a < text_key_b AND root_a != root_b AND size_a <= reach_b AND size_b <= reach_a")
         .where(~F.arrays_overlap("earlier_a", "earlier_b"))
+        .where(F.least(_shared_at_most("a", "b"), _shared_at_most("b", "a")) >= needed)
         .select(F.col("text_key_a").alias("a"), F.col("text_key_b").alias("b"))
         .checkpoint()
     )

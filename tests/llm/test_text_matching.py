@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
 from quarry.llm.decontamination import benchmark_hits, contamination_report
-from quarry.llm.near_duplicates import SIMILARITY, alignment, labelled_shingles, near_duplicate_classes
+from quarry.llm.near_duplicates import SIMILARITY, alignment, labelled_shingles, near_duplicate_classes, shingle_bitmap
 from quarry.llm.pieces import MARK, Vocabulary, decode_pieces, encode_pieces
 from quarry.llm.toxicity import toxicity_score, train_toxicity
 from quarry.llm.words import Words
@@ -75,6 +75,20 @@ def test_near_duplicates_match_all_pairs(spark):
     assert got == {i: find(i) for i in range(len(texts))}
 
 
+def test_bitmaps_never_overstate_differences():
+    rng = random.Random(5)
+    words = [f"w{rng.randrange(400)}" for _ in range(900)]
+    for edits in (0, 1, 20, 300):
+        other = list(words)
+        for at in rng.sample(range(len(words)), edits):
+            other[at] = "new"
+        a, b = " ".join(words), " ".join(other)
+        lacking = sum(int(n).bit_count() for n in (shingle_bitmap(a) & ~shingle_bitmap(b)).view(np.uint64))
+        assert lacking <= len(np.setdiff1d(labelled_shingles(a), labelled_shingles(b)))
+        assert (lacking > 0) == (edits > 0)
+    assert not shingle_bitmap(None).any()
+
+
 def test_near_duplicates_of_empty_and_repeated_rows(spark):
     docs = documents(spark, ["a b c d e f", "a b c d e f"])
     assert near_duplicate_classes(docs.limit(0)).count() == 0
