@@ -71,6 +71,19 @@ class Vocabulary:
         return Decoder(self)
 
 
+class _Remembered(dict):
+    """A function's results by argument; it forgets them all when they are too many."""
+
+    def __init__(self, function: Callable) -> None:
+        self.function = function
+
+    def __missing__(self, key):
+        if len(self) >= REMEMBERED:
+            self.clear()
+        value = self[key] = self.function(key)
+        return value
+
+
 class Encoder:
     """Segments marked words and remembers the piece ids of those met lately."""
 
@@ -80,76 +93,72 @@ class Encoder:
         self.beginnings = {piece[:end] for piece in self.scores for end in range(1, len(piece) + 1)}
         # A character outside the vocabulary costs more than any known piece.
         self.outside = min(self.scores.values(), default=0.0) - 10
-        self._coded = _PieceBytes(vocabulary)
+        self._open = _Remembered(self._opened)
+        self._apart = _Remembered(self._stay_apart)
+        self._coded = _Remembered(self._code)
         self._ids: dict[str, bytes] = {}
-        self._neighbours: dict[str, dict[str, bool]] = {}
-
-    def _merged(self, text: str) -> list[str]:
-        """What merging the best-scored neighbours, leftmost first, makes of a short text."""
-        parts = list(text)
-        while True:
-            joined = [(-self.scores[both], i) for i in range(len(parts) - 1) if (both := parts[i] + parts[i + 1]) in self.scores]
-            if not joined:
-                return parts
+        self._older: dict[str, bytes] = {}
+
+    def _opened(self, seen: str) -> tuple[str, list[str]]:
+        """The longest end of ``seen`` that begins a piece, and the pieces of two letters or more among its ends, longest first."""
+        begun = next((seen[i:] for i in range(len(seen)) if seen[i:] in self.beginnings), "")
+        return begun, [begun[i:] for i in range(len(begun) - 1) if begun[i:] in self.scores]
+
+    def _stay_apart(self, neighbours: tuple[str, str]) -> bool:
+        """Whether merging the best-scored neighbours, leftmost first, turns the letters of two pieces into just these."""
+        parts = list("".join(neighbours))
+        while joined := [(-self.scores[both], i) for i in range(len(parts) - 1) if (both := parts[i] + parts[i + 1]) in self.scores]:
             at = min(joined)[1]
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        return parts == [x for x in neighbours if x]
+
+    def _code(self, piece: str) -> bytes:
+        """A piece's 32-bit id; for a character without one, those of its UTF-8 bytes or the unknown piece's."""
+        v = self.vocabulary
+        if piece in v.pieces:
+            ids = [v.pieces[piece][0]]
+        else:
+            ids = [v.byte_ids.get(b, v.unknown_id) for b in piece.encode()] if v.byte_ids else [v.unknown_id]
+        return np.array(ids, np.int32).tobytes()
 
-    def _merging_step(self) -> Callable[..., None]:
-        """Adds a prefix's last piece: the one that merging keeps apart from the piece before it.
+    def _last_by_merging(self, letter: str, pieces: list[str], lasts: list[str], scores: list[float]) -> str:
+        """A prefix's last piece: the one that merging keeps apart from the piece before it.
 
         Merging arrives at the one segmentation whose neighbours all survive
         merging by themselves, so no score is needed.
         """
-        beginnings, known, neighbours, merged = self.beginnings, self.scores, self._neighbours, self._merged
-
-        def step(word: str, end: int, scores: list[float], lasts: list[str], begun: list[list[int]]) -> None:
-            going, last = [], None
-            for start in begun[-1]:
-                piece = word[start:end]
-                if piece in beginnings:
-                    going.append(start)
-                    if last is None and piece in known:
-                        before = lasts[start]
-                        after = neighbours.get(before)
-                        if after is None:
-                            after = neighbours[before] = {}
-                        kept = after.get(piece)
-                        if kept is None:
-                            kept = after[piece] = merged(before + piece) == [x for x in (before, piece) if x]
-                        if kept:
-                            last = piece
-            letter = word[end - 1]
-            if letter in beginnings:
-                going.append(end - 1)
-            lasts.append(last or letter)
-            begun.append(going)
-
-        return step
-
-    def _step_by_score(self, word: str, end: int, scores: list[float], lasts: list[str], begun: list[list[int]]) -> None:
-        """The prefix's best score and the last piece on the way to it."""
-        letter = word[end - 1]
+        for piece in pieces:
+            if self._apart[lasts[-len(piece)], piece]:
+                return piece
+        return letter
+
+    def _last_by_score(self, letter: str, pieces: list[str], lasts: list[str], scores: list[float]) -> str:
+        """The last piece on the way to a prefix's best score, which is added to ``scores``."""
         best, last = scores[-1] + self.scores.get(letter, self.outside), letter
-        going = [start for start in begun[-1] if word[start:end] in self.beginnings]
-        for start in going:
-            piece = word[start:end]
-            if piece in self.scores and scores[start] + self.scores[piece] > best:
-                best, last = scores[start] + self.scores[piece], piece
+        for piece in pieces:
+            if (score := scores[-len(piece)] + self.scores[piece]) > best:
+                best, last = score, piece
         scores.append(best)
-        lasts.append(last)
-        begun.append([*going, end - 1] if letter in self.beginnings else going)
+        return last
 
     def segment(self, words: list[str]) -> Iterator[tuple[str, list[str]]]:
         """Each word of a sorted list with its pieces."""
-        step = self._merging_step() if self.vocabulary.merges else self._step_by_score
-        # By prefix of the current word: its score, its last piece, and where pieces that may go on have begun.
-        scores, lasts, begun = [0.0], [""], [[]]
+        choose = self._last_by_merging if self.vocabulary.merges else self._last_by_score
+        opened = self._open
+        # By prefix of the current word: its last piece, its best score, and its longest end that begins a piece.
+        lasts, scores, begun = [""], [0.0], [""]
         before = ""
         for word in words:
-            shared = len(os.path.commonprefix((before, word)))
-            del scores[shared + 1 :], lasts[shared + 1 :], begun[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
-                step(word, end, scores, lasts, begun)
+            shared = 0
+            for a, b in zip(before, word):
+                if a != b:
+                    break
+                shared += 1
+            del lasts[shared + 1 :], scores[shared + 1 :], begun[shared + 1 :]
+            for letter in word[shared:]:
+                state, pieces = opened[begun[-1] + letter]
+                begun.append(state)
+                lasts.append(choose(letter, pieces, lasts, scores))
             parts, end = [], len(word)
             while end:
                 parts.append(lasts[end])
@@ -160,29 +169,17 @@ class Encoder:
     def __call__(self, texts: list[str | None]) -> list[bytes | None]:
         """Each text's piece ids as 32-bit numbers."""
         split = [None if t is None else _MARKED_WORD.findall((MARK + t).replace(" ", MARK)) if t else [] for t in texts]
-        if len(self._ids) >= REMEMBERED:
-            self._ids.clear()
-            self._neighbours.clear()
+        if len(self._ids) >= REMEMBERED // 2:
+            self._ids, self._older = {}, self._ids
         new = set(chain.from_iterable(filter(None, split))).difference(self._ids)
-        for word, parts in self.segment(sorted(new)):
+        met = new.intersection(self._older)
+        self._ids.update((word, self._older[word]) for word in met)
+        for word, parts in self.segment(sorted(new - met)):
             self._ids[word] = b"".join(map(self._coded.__getitem__, parts))
         look = self._ids.__getitem__
         return [None if words is None else b"".join(map(look, words)) for words in split]
 
 
-class _PieceBytes(dict):
-    """Piece to its 32-bit id; a character without one, to those of its UTF-8 bytes or the unknown piece's."""
-
-    def __init__(self, vocabulary: Vocabulary) -> None:
-        super().__init__({piece: np.int32(i).tobytes() for piece, (i, _) in vocabulary.pieces.items()})
-        self.vocabulary = vocabulary
-
-    def __missing__(self, letter: str) -> bytes:
-        v = self.vocabulary
-        ids = [v.byte_ids.get(b, v.unknown_id) for b in letter.encode()] if v.byte_ids else [v.unknown_id]
-        return np.array(ids, np.int32).tobytes()
-
-
 class Decoder:
     """Turns piece ids back into text."""
 
