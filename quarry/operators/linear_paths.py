@@ -27,8 +27,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_FEATURES = 64
-
 
 @dataclass
 class Moments:
@@ -47,8 +45,6 @@ def fold_moments(df: DataFrame, group: str, features: str, label: str, d: int) -
     """Count, sums and cross-product sums of ``features`` (a vector of size
     ``d``) and ``label`` per value of ``group``, from one aggregation.  Only
     (d + 1)(d + 2)/2 numbers per group reach the driver."""
-    if d > MAX_FEATURES:
-        raise ValueError(f"{d} features exceed the moment method's limit of {MAX_FEATURES}")
     arr = df.select(F.col(group).alias("_grp"), vector_to_array(F.col(features)).alias("_x"),
                     F.col(f"`{label}`").cast("double").alias("_y"))
     x = [F.col("_x")[j] for j in range(d)]

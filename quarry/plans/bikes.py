@@ -4,6 +4,8 @@ stream of listings."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import vector_to_array
@@ -12,13 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators.features import assemble
+from quarry.operators.models import linear_model
 from quarry.operators.summaries import value_counts
 from quarry.session import scratch_path
 from quarry.sources import catalog
 from quarry.sources.files import read_csv, split_quarantine, write_csv
 from quarry.sources.tables import read_table, table_glob
 from quarry.streaming import sinks
-from quarry.streaming.sources import file_stream
+from quarry.streaming.sources import BATCH_BYTES, file_stream
 
 # Declared schema of the listings table, in file order.
 BIKE_SCHEMA = T.StructType(
@@ -86,15 +89,36 @@ def price_features(model: PipelineModel, rows: DataFrame) -> DataFrame:
     )
 
 
-def bike_stream_features(spark: SparkSession, root: str, source: str | None = None) -> DataFrame:
+def bike_price_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Each asking price and its ratio to the price that a least-squares model of log prices expects.
+
+    A ratio below 1 marks a listing that asks less than its year, distance and
+    number of owners suggest.
+    """
+    rows = listings(spark, root)
+    terms = price_feature_pipeline().fit(rows)
+    known = F.col("year").isNotNull() & F.col("log_km_driven").isNotNull()
+    prepared = terms.transform(rows)
+    model = linear_model(label="label", features="_features").fit(prepared.where(known & F.col("label").isNotNull()))
+    fitted = F.when(known, F.exp("prediction"))
+    return model.transform(prepared).select(
+        "listing_id", "selling_price", fitted.alias("fitted_price"), F.when(F.col("label").isNotNull(), F.col("selling_price") / fitted).alias("price_ratio")
+    )
+
+
+def bike_stream_features(spark: SparkSession, root: str, source: str | None = None, out: str | None = None) -> DataFrame:
     """Apply the pipeline fitted on the batch table to listings arriving as
     files.  Results go to a catalog table named after the query (so SQL can
-    read them) with a checkpoint, and the query stops when input is consumed."""
+    read them) with a checkpoint, and the query stops when input is consumed.
+
+    A job that names its folder ``out`` goes on, when called again with the
+    same catalog, with the files that it has not read yet.
+    """
     batch = listings(spark, root)
     model = price_feature_pipeline().fit(batch)
-    stream = file_stream(spark, source or table_glob(root, "bike_listings"), BIKE_SCHEMA, "parquet", max_files_per_trigger=1)
-    base = scratch_path(spark, "bike_features")
-    db = "bike_stream_" + base.rsplit("-", 1)[1][:12]
+    stream = file_stream(spark, source or table_glob(root, "bike_listings"), BIKE_SCHEMA, maxBytesPerTrigger=BATCH_BYTES)
+    base = out or scratch_path(spark, "bike_features")
+    db = "bike_stream_" + hashlib.sha256(base.encode()).hexdigest()[:12]
     catalog.create_database(spark, db, base + "/warehouse")
     table = f"{db}.bike_stream_features"
     sinks.to_table(price_features(model, stream), table, base + "/checkpoint", query_name="bike_stream_features")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.distributions import box_stats, histogram, kernel_density
@@ -78,6 +78,60 @@ SEASON_SUMMARY_SQL = _trend_sql("season")
 WEEK_SUMMARY_SQL = _trend_sql("week")
 
 
+def team_season_standings(spark: SparkSession, root: str) -> DataFrame:
+    """Every team's regular-season record, with its rank by share of decided games won.
+
+    A game counts for both of its teams.  Ranks are taken over the totals, of
+    which a season has one per team.
+    """
+    played = regular_weeks(games(spark, root)).select(
+        "season",
+        F.inline(
+            F.array(
+                F.struct(F.col("homeTeam").alias("team"), F.col("HFinal").alias("own"), F.col("AFinal").alias("other")),
+                F.struct(F.col("awayTeam").alias("team"), F.col("AFinal").alias("own"), F.col("HFinal").alias("other")),
+            )
+        ),
+    )
+    totals = played.groupBy("season", "team").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.count_if(F.col("own") > F.col("other")).alias("wins"),
+        F.count_if(F.col("own") < F.col("other")).alias("losses"),
+        F.count_if(F.col("own") == F.col("other")).alias("ties"),
+        F.sum("own").alias("points_for"),
+        F.sum("other").alias("points_against"),
+    )
+    best_first = Window.partitionBy("season").orderBy(F.desc_nulls_last("win_rate"))
+    return totals.withColumn("win_rate", F.try_divide("wins", F.col("wins") + F.col("losses"))).withColumn("rank", F.rank().over(best_first))
+
+
+TEAM_STANDINGS_SQL = f"""
+WITH played AS (
+    SELECT season, homeTeam AS team, HFinal AS own, AFinal AS other, week FROM games
+    UNION ALL SELECT season, awayTeam, AFinal, HFinal, week FROM games),
+totals AS (
+    SELECT season, team, count(*) AS games, count(*) FILTER (own > other) AS wins, count(*) FILTER (own < other) AS losses,
+           count(*) FILTER (own = other) AS ties, sum(own)::BIGINT AS points_for, sum(other)::BIGINT AS points_against
+    FROM played WHERE week IN ({", ".join(f"'{w}'" for w in REGULAR_WEEKS)}) GROUP BY season, team)
+SELECT *, wins / nullif(wins + losses, 0) AS win_rate,
+       rank() OVER (PARTITION BY season ORDER BY wins / nullif(wins + losses, 0) DESC NULLS LAST)::INTEGER AS rank
+FROM totals
+"""
+
+
+def game_weekday_points(spark: SparkSession, root: str) -> DataFrame:
+    """Number of games and their mean and median points, per weekday and roof type."""
+    return games(spark, root).groupBy("day", "roof").agg(
+        F.count(F.lit(1)).alias("games"), F.avg(points()).alias("mean_points"), F.median(points()).alias("median_points")
+    )
+
+
+WEEKDAY_POINTS_SQL = """
+SELECT day, roof, count(*) AS games, avg(HFinal + AFinal) AS mean_points, median(HFinal + AFinal)::DOUBLE AS median_points
+FROM games GROUP BY day, roof
+"""
+
+
 def roof_points_summary(spark: SparkSession, root: str) -> DataFrame:
     g = games(spark, root).withColumn("points", points())
     return g.groupBy("roof").agg(

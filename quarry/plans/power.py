@@ -30,7 +30,7 @@ from quarry.sources.files import write_csv_files
 from quarry.sources.tables import read_table, table_glob
 from quarry.streaming import sinks
 from quarry.streaming.scoring import score
-from quarry.streaming.sources import file_stream
+from quarry.streaming.sources import BATCH_BYTES, file_stream
 
 WEATHER = ["Temperature", "Humidity", "Wind_Speed", "General_Diffuse_Flows", "Diffuse_Flows"]
 ZONES = ["Power_Zone_1", "Power_Zone_2"]
@@ -223,9 +223,17 @@ def fit_demand_model(rows: DataFrame) -> PipelineModel:
     return fit_stages([*demand_feature_stages(), linear_model(0.0, 0.0, label=LABEL)], rows)
 
 
-def power_demand_fit(spark: SparkSession, root: str) -> DataFrame:
-    """Coefficients of the demand model by term name."""
-    model = fit_demand_model(demand_training_rows(spark, root))
+def demand_model(spark: SparkSession, root: str, path: str) -> PipelineModel:
+    """The demand model kept in the folder ``path``, where it is fitted and saved first if there is none."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        save_model(fit_demand_model(demand_training_rows(spark, root)), path)
+    return PipelineModel.load(path)
+
+
+def power_demand_fit(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Coefficients of the demand model by term name.  The model stays in ``model_path`` for scoring jobs."""
+    model = demand_model(spark, root, model_path or scratch_path(spark, "demand_model"))
     return coefficient_table(spark, model.stages[-1], TERMS)
 
 
@@ -239,6 +247,16 @@ def power_fit_metrics(spark: SparkSession, root: str) -> DataFrame:
     return regression_metrics(power_fit_residuals(spark, root), "label", "prediction")
 
 
+def power_demand_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How far a demand model learned on readings before 2023 misses later ones, per substation."""
+    rows = demand_training_rows(spark, root)
+    model = fit_demand_model(rows.where(F.col("ts") < F.lit(SPLIT_AT)))
+    error = F.col("residuals")
+    return score(rows.where(F.col("ts") >= F.lit(SPLIT_AT)), model, ["substation"], LABEL).groupBy("substation").agg(
+        F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(error * error)).alias("rmse"), F.avg(F.abs(error)).alias("mae"), F.avg(error).alias("bias")
+    )
+
+
 def power_demand_tuning(spark: SparkSession, root: str, parallelism: int = 8) -> DataFrame:
     """5-fold cross-validated RMSE of the demand model over an 11 x 11 grid
     of penalty strength and L1 mix.  Feature stages are refitted inside each
@@ -259,22 +277,22 @@ def save_model(model: PipelineModel, path: str) -> str:
     return path
 
 
-def power_stream_scoring(spark: SparkSession, root: str, model_path: str | None = None, source: str | None = None) -> DataFrame:
+def power_stream_scoring(
+    spark: SparkSession, root: str, model_path: str | None = None, source: str | None = None, out: str | None = None
+) -> DataFrame:
     """Score readings arriving as files with the saved demand model.
 
-    Without ``model_path`` the model is fitted on the batch table and saved
-    first.  ``source`` is the folder (or glob) the stream watches; by
+    Without ``model_path`` the model is kept beside the results.  ``source`` is the folder (or glob) the stream watches; by
     default the table's own file.  Results are appended to a Parquet folder
     with a checkpoint, the query stops once the input is consumed, and the
-    folder is returned as a table.
+    folder is returned as a table.  A job that names its folder ``out`` goes
+    on, when called again, with the files that it has not read yet.
     """
-    if model_path is None:
-        model_path = save_model(fit_demand_model(demand_training_rows(spark, root)), scratch_path(spark, "demand_model"))
-    model = PipelineModel.load(model_path)
+    out = out or scratch_path(spark, "demand_scores")
+    model = demand_model(spark, root, model_path or out + "/model")
     schema = power(spark, root).schema
-    stream = file_stream(spark, source or table_glob(root, "power_readings"), schema, "parquet", max_files_per_trigger=1)
+    stream = file_stream(spark, source or table_glob(root, "power_readings"), schema, maxBytesPerTrigger=BATCH_BYTES)
     scored = score(stream, model, ["reading_id", "substation", "ts"], LABEL)
-    out = scratch_path(spark, "demand_scores")
     sinks.to_folder(scored, out + "/data", out + "/checkpoint")
     return spark.read.parquet(out + "/data")
 

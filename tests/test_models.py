@@ -11,7 +11,7 @@ from quarry.operators import linear_paths as lp
 from quarry.operators import logistic_paths
 from quarry.operators.features import fit_stages
 from quarry.operators.models import linear_model
-from quarry.plans import concrete, power, wine
+from quarry.plans import bikes, concrete, power, wine
 from tests.conftest import SF
 
 
@@ -163,3 +163,20 @@ def test_grid_search_picks_best_and_refits(spark):
     t = res.table.orderBy("rank").collect()
     assert t[0]["mean_rmse"] <= t[-1]["mean_rmse"] and res.best["regParam"] == t[0]["regParam"]
     assert res.model.transform(rows).count() == rows.count()
+
+
+def test_price_gaps_average_out(spark):
+    rows = bikes.bike_price_gaps(spark, SF)
+    assert rows.count() == bikes.listings(spark, SF).count()
+    assert abs(rows.agg(F.avg(F.log("price_ratio"))).first()[0]) < 1e-8
+    unknown = bikes.listings(spark, SF).where("km_driven IS NULL OR km_driven <= 0").select("listing_id")
+    assert unknown.count() > 0 and rows.join(unknown, "listing_id").where("fitted_price IS NOT NULL OR price_ratio IS NOT NULL").count() == 0
+
+
+def test_backtest_covers_later_readings(spark):
+    got = power.power_demand_backtest(spark, SF).collect()
+    later = power.demand_training_rows(spark, SF).where(F.col("ts") >= F.lit(power.SPLIT_AT))
+    assert {r["substation"]: r["n"] for r in got} == {r["substation"]: r["count"] for r in later.groupBy("substation").count().collect()}
+    assert all(abs(r["bias"]) <= r["mae"] + 1e-9 and r["mae"] <= r["rmse"] + 1e-9 for r in got)
+    guess = later.select(F.stddev_pop(power.LABEL)).first()[0]
+    assert sum(r["n"] * r["rmse"] ** 2 for r in got) / sum(r["n"] for r in got) < guess**2

@@ -33,6 +33,18 @@ def test_stream_scoring_equals_batch_over_many_files(spark):
     assert a == b
 
 
+@pytest.mark.parametrize("job,table", [(power.power_stream_scoring, power.power), (bikes.bike_stream_features, bikes.listings)])
+def test_named_stream_jobs_go_on_where_they_stopped(spark, job, table):
+    src = tempfile.mkdtemp(prefix="run-src-", dir="/tmp")
+    out = tempfile.mkdtemp(prefix="run-out-", dir="/tmp")
+    early, late = table(spark, SF).randomSplit([0.5, 0.5], seed=1)
+    early.write.mode("append").parquet(src)
+    assert job(spark, SF, source=src, out=out).count() == early.count()
+    late.write.mode("append").parquet(src)
+    key = table(spark, SF).columns[0]
+    assert _rows(job(spark, SF, source=src, out=out).select(key)) == _rows(table(spark, SF).select(key))
+
+
 def test_file_sink_restart_does_not_repeat_rows(spark):
     src = tempfile.mkdtemp(prefix="run-src-", dir="/tmp")
     out = tempfile.mkdtemp(prefix="run-out-", dir="/tmp")
