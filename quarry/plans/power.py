@@ -14,7 +14,7 @@ from datetime import datetime, timezone
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, StandardScaler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.scalar import threshold_flag
@@ -189,6 +189,44 @@ def weather_pca(rows: DataFrame) -> PipelineModel:
     )
 
 
+def power_weather_fill(spark: SparkSession, root: str) -> DataFrame:
+    """Readings whose missing weather values come from the substation's latest reading that has one.
+
+    Values travel within a day first.  What a day leaves behind reaches later
+    days through one row per substation and day, so a busy substation's
+    readings are spread over many tasks.
+    """
+    rows = power(spark, root).select("reading_id", "substation", "ts", *WEATHER, F.to_date("ts").alias("_day"))
+    day = ["substation", "_day"]
+    left_over = rows.groupBy(*day, "ts").agg(*[F.avg(c).alias(c) for c in WEATHER]).groupBy(*day).agg(
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col("ts"))).alias(c) for c in WEATHER]
+    )
+    earlier_days = Window.partitionBy("substation").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = left_over.select(*day, *[F.last(c, ignorenulls=True).over(earlier_days).alias(f"_carried_{c}") for c in WEATHER])
+    same_time, so_far = Window.partitionBy(*day, "ts"), Window.partitionBy(*day).orderBy("ts")
+    known = rows.withColumns({f"_mean_{c}": F.avg(c).over(same_time) for c in WEATHER})
+    known = known.withColumns({f"_today_{c}": F.last(f"_mean_{c}", ignorenulls=True).over(so_far) for c in WEATHER})
+    found = {c: F.coalesce(c, f"_today_{c}", f"_carried_{c}") for c in WEATHER}
+    filled = sum((F.col(c).isNull() & found[c].isNotNull()).cast("int") for c in WEATHER)
+    return known.join(carried, day, "left").select(
+        "reading_id", "substation", "ts", *[found[c].alias(c) for c in WEATHER], filled.alias("filled")
+    )
+
+
+def _weather_fill_sql() -> str:
+    means = ", ".join(f"avg({c}) OVER (PARTITION BY substation, ts) AS mean_{c}" for c in WEATHER)
+    latest = ", ".join(f"last_value(mean_{c} IGNORE NULLS) OVER (PARTITION BY substation ORDER BY ts) AS latest_{c}" for c in WEATHER)
+    values = ", ".join(f"coalesce({c}, latest_{c}) AS {c}" for c in WEATHER)
+    filled = " + ".join(f"({c} IS NULL AND latest_{c} IS NOT NULL)::INTEGER" for c in WEATHER)
+    return f"""
+WITH m AS (SELECT *, {means} FROM power_readings), l AS (SELECT *, {latest} FROM m)
+SELECT reading_id, substation, ts, {values}, {filled} AS filled FROM l
+"""
+
+
+WEATHER_FILL_SQL = _weather_fill_sql()
+
+
 def power_weather_pca(spark: SparkSession, root: str) -> DataFrame:
     """Variance shares and loadings of the first two weather components."""
     rows = power(spark, root).na.drop(subset=WEATHER)
