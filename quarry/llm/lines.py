@@ -7,66 +7,78 @@ from pyspark.sql import functions as F
 
 from quarry.functions import qcol
 
-#: A line on more than this share of a site's pages is boilerplate.
-MAX_SHARE = 0.1
+#: A line is boilerplate if it takes up more than this many characters of a site's average page.  The
+#: share of pages that it may stand on so falls with its length, as long lines don't recur by chance.
+MAX_LOAD = 0.05
 #: Pages that must hold a line before its share means anything.
-MIN_PAGES = 5
+MIN_PAGES = 3
+
+
+def _bare(line: Column) -> Column:
+    return F.trim(F.translate(line, "\t\x0b\x0c\r", "    "))
 
 
 def _line_key(line: Column) -> Column:
     """Hash of a line without its outer blanks; NULL for a line without a word."""
-    bare = F.trim(F.translate(line, "\t\x0b\x0c\r", "    "))
+    bare = _bare(line)
     return F.when(bare != "", F.xxhash64(bare))
 
 
+def _page_key(text: Column) -> Column:
+    return F.xxhash64(text, F.length(text))
+
+
 def boilerplate_lines(
-    docs: DataFrame, text_col: str = "text", host_col: str = "source", max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES
+    docs: DataFrame, text_col: str = "text", host_col: str = "source", max_load: float = MAX_LOAD, min_pages: int = MIN_PAGES
 ) -> DataFrame:
-    """``host`` and the array ``lines`` of hashes of its boilerplate lines.
+    """``host``, ``page`` and the array ``lines`` of hashes of the boilerplate lines on that page.
 
     Pages of a host with the same text count as one page, so that copying a
-    page doesn't turn its text into boilerplate.  The array is short: a host
-    has at most 1 / ``max_share`` times as many boilerplate lines as it has
-    different lines on an average page.
+    page doesn't turn its text into boilerplate.  Nor do edited copies: a page
+    counts only if its repeated lines are less than half of its text.
     """
     pages = docs.where(qcol(host_col).isNotNull() & qcol(text_col).isNotNull()).select(
-        qcol(host_col).alias("host"), F.xxhash64(qcol(text_col), F.length(qcol(text_col))).alias("page"), qcol(text_col).alias("text")
+        qcol(host_col).alias("host"), _page_key(qcol(text_col)).alias("page"), qcol(text_col).alias("text")
     )
     totals = pages.groupBy("host").agg(F.count_distinct("page").alias("total"))
-    counts = (
-        pages.select("host", "page", F.explode(F.array_distinct(F.transform(F.split("text", "\n"), _line_key))).alias("line"))
+    keyed = F.transform(F.split("text", "\n"), lambda line: F.struct(_line_key(line).alias("line"), F.length(_bare(line)).alias("chars")))
+    lines = (
+        pages.select("host", "page", F.length("text").alias("size"), F.explode(F.array_distinct(keyed)).alias("at"))
+        .select("host", "page", "size", "at.line", "at.chars")
         .where("line IS NOT NULL")
         .distinct()
-        .groupBy("host", "line")
-        .agg(F.count("*").alias("pages"))
-        .where(F.col("pages") >= min_pages)
     )
-    return (
-        counts.join(totals, "host")
-        .where(F.col("pages") > F.col("total") * max_share)
-        .groupBy("host")
-        .agg(F.collect_list("line").alias("lines"))
+
+    def frequent(counts: DataFrame) -> DataFrame:
+        often = counts.where(F.col("pages") >= min_pages).join(F.broadcast(totals), "host")
+        return often.where(F.col("pages") * F.col("chars") > F.col("total") * max_load).select("host", "line")
+
+    repeated = frequent(lines.groupBy("host", "line").agg(F.count("*").alias("pages"), F.max("chars").alias("chars")))
+    held = (
+        lines.join(repeated, ["host", "line"])
+        .groupBy("host", "page")
+        .agg(F.collect_list(F.struct("line", "chars")).alias("held"), (2 * F.sum("chars") < F.max("size")).alias("counts"))
     )
+    each = held.select("host", "page", "counts", F.explode("held").alias("at")).select("host", "page", "counts", "at.line", "at.chars")
+    found = frequent(each.groupBy("host", "line").agg(F.count_if("counts").alias("pages"), F.max("chars").alias("chars")))
+    return each.join(found, ["host", "line"]).groupBy("host", "page").agg(F.collect_list("line").alias("lines"))
 
 
 def drop_boilerplate(
-    docs: DataFrame, text_col: str = "text", host_col: str = "source", max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES
+    docs: DataFrame, text_col: str = "text", host_col: str = "source", max_load: float = MAX_LOAD, min_pages: int = MIN_PAGES
 ) -> DataFrame:
-    """``docs`` with the boilerplate lines taken out of ``text_col``; rows, columns and their order stay.
+    """``docs`` with the boilerplate lines taken out of ``text_col``; rows and columns stay.
 
     Lines without a word are never boilerplate.  Rows without a host or a text
     stay as they are; a text of boilerplate alone becomes empty.
     """
-    found = boilerplate_lines(docs, text_col, host_col, max_share, min_pages).select(
-        F.struct("host", "lines").alias("boilerplate_of_host")
-    )
-    name = "boilerplate_of_host"
+    name = "boilerplate_of_page"
     while name in docs.columns:
         name += "_"
-    found = found.withColumnRenamed("boilerplate_of_host", name)
+    found = boilerplate_lines(docs, text_col, host_col, max_load, min_pages).select(F.struct("host", "page", "lines").alias(name))
     lines = F.filter(
         F.split(qcol(text_col), "\n"), lambda line: ~F.coalesce(F.array_contains(qcol(name)["lines"], _line_key(line)), F.lit(False))
     )
     cleaned = F.when(qcol(name).isNull(), qcol(text_col)).otherwise(F.array_join(lines, "\n"))
-    joined = docs.join(found, qcol(host_col) == F.col(name)["host"], "left")
+    joined = docs.join(found, (qcol(host_col) == F.col(name)["host"]) & (_page_key(qcol(text_col)) == F.col(name)["page"]), "left")
     return joined.select(*[cleaned.alias(c) if c == text_col else qcol(c) for c in docs.columns])

@@ -84,6 +84,16 @@ def test_boilerplate_goes_and_copied_pages_stay(spark):
     assert drop_boilerplate(docs.limit(0)).count() == 0
 
 
+def test_long_passages_go_from_few_pages_of_a_large_site(spark):
+    # Texts made up for the test: 20 of 4,000 pages hold a passage, and 30 are copies of one page with a line changed in each.
+    passage = " ".join(f"term{i}" for i in range(55))
+    own = [f"story {i} has words of its own\nand it ends with number {i} here, after a second line that no other page has" for i in range(4000)]
+    edited = ["\n".join(f"line {k} of the copied page" + f" as of day {i}" * (k == i % 10) for k in range(10)) for i in range(30)]
+    pages = [f"{text} {text}\n{text} {text} {text}\n{passage}" if i % 200 == 0 else text for i, text in enumerate(own)]
+    texts = Counter(r.text for r in drop_boilerplate(documents(spark, [*pages, *edited], "a")).collect())
+    assert texts == Counter([*(page.removesuffix(f"\n{passage}") for page in pages), *edited])
+
+
 @pytest.mark.parametrize("name", list(NOTICES))
 def test_each_notice_is_found_wherever_it_stands(spark, name):
     # Filler words made up so that no template holds them.
