@@ -11,8 +11,10 @@ buckets however Spark partitions them.
 from __future__ import annotations
 
 import math
+from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -58,10 +60,25 @@ def _running_count(df: DataFrame, keys: Sequence[str], bucket: str, order: Seque
     return joined.withColumn(output, (F.col("_rk_in") + F.col("_rk_before")).cast("bigint")).drop("_rk_in", "_rk_before")
 
 
+def _with_text_bucket(df: DataFrame, column: str, tie: Column) -> DataFrame:
+    """``_with_value_bucket`` for strings, cut at the values of some random rows, among which are all frequent ones."""
+    drawn = df.where(qcol(column).isNotNull()).select(qcol(column).alias("bound")).orderBy(F.rand(7)).limit(BUCKETS)
+    bounds = sorted({r.bound for r in drawn.collect()})
+
+    @F.pandas_udf(T.IntegerType())
+    def place(values: pd.Series) -> pd.Series:
+        # Code points sort like UTF-8 bytes.  A bound has the odd place to itself.
+        return values.map(lambda v: -1 if v is None else bisect_left(bounds, v) + bisect_right(bounds, v)).astype("int32")
+
+    placed = df.withColumn("_rk_at", place(qcol(column)))
+    spread = F.when(F.col("_rk_at") % 2 != 0, F.shiftright(tie, 56)).otherwise(F.lit(0).cast("bigint"))
+    return placed.withColumn("_rk_bucket", F.struct(F.col("_rk_at").alias("at"), spread.alias("tie"))).drop("_rk_at")
+
+
 def _with_value_bucket(df: DataFrame, column: str, tie: Column) -> DataFrame:
     """Add ``_rk_bucket``, which rises with ``column`` and, among rows of one frequent value, with ``tie``."""
     if isinstance(df.schema[column].dataType, T.StringType):
-        return df.withColumn("_rk_bucket", F.struct(F.substring(qcol(column), 1, 3), F.shiftright(tie, 64)))
+        return _with_text_bucket(df, column, tie)
     value = qcol(column).cast("double")
     shares = [i / BUCKETS for i in range(1, BUCKETS)]
     bounds = df.agg(F.percentile_approx(F.when(~F.isnan(value), value), shares, 10 * BUCKETS)).first()[0] or []

@@ -185,6 +185,13 @@ def test_ordinal_rank_matches_row_number_under_skew(spark):
         assert r["position"] == r["k"] + 1
 
 
+def test_strings_with_a_long_common_start_rank_by_bytes(spark):
+    levels = ["grass ", "grass", "fieldturf", "fieldgrass", "field", "\uffee", "\U0001f600", "", *(f"grass {i:04}" for i in range(3000))]
+    ranked = ordinal_rank(spark.createDataFrame([(v,) for v in [None, *levels]], "level string"), "level").orderBy("position").collect()
+    assert [r.position for r in ranked] == list(range(1, len(levels) + 2))
+    assert [r.level for r in ranked] == [None, *sorted(levels, key=str.encode)]
+
+
 def test_ranks_of_many_wide_rows_are_complete(spark):
     n = 2_000_000
     df = spark.range(n).select(
