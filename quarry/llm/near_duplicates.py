@@ -3,12 +3,14 @@
 A text is a sequence of five-word shingles, each labelled with its occurrence
 number.  One sketch entry takes the few shingles with the smallest hashes and
 codes them in text order, so two texts share an entry only if they hold the
-same shingles in the same order.  Texts that share an entry are candidates,
-and a banded alignment of their shingles decides.
+same shingles in the same order.  Short texts have single shingles as entries,
+enough of them that two similar ones always share one.  Texts that share an
+entry are candidates, and a banded alignment of their shingles decides.
 """
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left
 
 import numpy as np
@@ -24,10 +26,12 @@ from quarry.session import ensure_checkpoint_dir
 
 SHINGLE = 5
 SIMILARITY = 0.8
-#: Two texts of similarity s share an entry with a chance of about s**SAMPLED, so at 0.8 they
-#: miss all ENTRIES entries about once in 3,000 pairs.
+#: Two long texts of similarity s share an entry with a chance of about s**SAMPLED, so at 0.8 they
+#: miss all ENTRIES entries about once in 3,000 pairs, and once in 1,700 if they are just over SHORT.
 SAMPLED = 5
 ENTRIES = 20
+#: Texts of up to so many shingles find each other by single shingles, without a miss.
+SHORT = 30
 #: Size of a text's bitmap of shingles, in 64-bit numbers.
 BITMAP_LONGS = 16
 _SEEDS = mix(np.arange(1, ENTRIES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -55,18 +59,24 @@ def order_sketch(text: str | None) -> list[int]:
     if not len(shingles):
         return []
     n = len(shingles)
-    sampled = min(SAMPLED, n)
+    singles = []
+    if n <= SHORT:
+        # A similar text lacks at most n - least of the shingles, so both have one of their n - least + 1 smallest in common.
+        least = math.ceil(SIMILARITY * n - 1e-9)
+        singles = np.sort(mix(shingles))[: n - least + 1].view(np.int64).tolist()
+        if n <= SIMILARITY * SHORT:  # all similar texts are short as well
+            return [*singles, n]
     places = np.uint64((1 << max(24, n.bit_length())) - 1)
     entries = []
     for seeds in np.array_split(_SEEDS, min(ENTRIES, 1 + n // 50_000)):
         # The hash decides in the upper bits; the lower bits carry the shingle's place along.
         hashes = (seeds[:, None] * shingles) & ~places | np.arange(n, dtype=np.uint64)
-        chosen = np.sort(np.partition(hashes, sampled - 1, axis=1)[:, :sampled] & places, axis=1)
+        chosen = np.sort(np.partition(hashes, SAMPLED - 1, axis=1)[:, :SAMPLED] & places, axis=1)
         codes = seeds
         for column in shingles[chosen].T:
             codes = codes * _STEP + column
         entries.append(codes)
-    return [*mix(np.concatenate(entries)).view(np.int64).tolist(), n]
+    return [*singles, *mix(np.concatenate(entries)).view(np.int64).tolist(), n]
 
 
 def shingle_bitmap(text: str | None) -> np.ndarray:
@@ -152,9 +162,9 @@ def _unlinked_pairs(crowded: DataFrame, roots: DataFrame, texts: DataFrame) -> D
     then rule out most pairs before any text is sent to another.
     """
     placed = crowded.where("n > 2").join(roots.withColumnRenamed("node", "text_key"), "text_key", "left")
-    placed = placed.select("entry", "code", "text_key", F.coalesce("root", "text_key").alias("root"))
-    several = placed.groupBy("entry", "code").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    rest = placed.join(several.select("entry", "code"), ["entry", "code"]).checkpoint()
+    placed = placed.select("code", "text_key", F.coalesce("root", "text_key").alias("root"))
+    several = placed.groupBy("code").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    rest = placed.join(several.select("code"), "code").checkpoint()
 
     shingled = texts.join(rest.select("text_key").distinct(), "text_key").select("text_key", F.explode(_shingles("text")).alias("shingle"))
     held = shingled.groupBy("shingle").agg(F.count("*").alias("texts"), F.min("text_key").alias("text_key"))
@@ -166,29 +176,29 @@ def _unlinked_pairs(crowded: DataFrame, roots: DataFrame, texts: DataFrame) -> D
     bounded = rest.join(limits, "text_key").checkpoint()
 
     by_size = (
-        bounded.groupBy("entry", "code", F.floor(F.log("size") * 200).alias("band"))
+        bounded.groupBy("code", F.floor(F.log("size") * 200).alias("band"))
         .agg(F.min("size").alias("least"), F.max("size").alias("most"), F.min("root").alias("low"), F.max("root").alias("high"))
-        .groupBy("entry", "code")
+        .groupBy("code")
         .agg(F.collect_list(F.struct("least", "most", "low", "high")).alias("bands"))
     )
     partner = F.exists(
         "bands",
         lambda b: (b["least"] <= F.col("reach")) & (b["most"] >= SIMILARITY * size) & ((b["low"] != F.col("root")) | (b["high"] != F.col("root"))),
     )
-    hopeful = bounded.join(by_size, ["entry", "code"]).where(partner).drop("bands").checkpoint()
-    held = hopeful.groupBy("text_key", "root", "size", "reach").agg(F.sort_array(F.collect_list(F.struct("entry", "code"))).alias("held"))
+    hopeful = bounded.join(by_size, "code").where(partner).drop("bands").checkpoint()
+    held = hopeful.groupBy("text_key", "root", "size", "reach").agg(F.sort_array(F.collect_list("code")).alias("held"))
     bitmaps = texts.join(held.select("text_key"), "text_key").select("text_key", _bitmap("text").alias("bitmap"))
     # A pair that shares several entries appears at the first of them alone.
-    at_entry = held.join(bitmaps, "text_key").select("*", F.posexplode("held").alias("place", "at")).select(
-        "text_key", "root", "size", "reach", "bitmap", "at.entry", "at.code", F.slice(F.col("held")["code"], F.lit(1), F.col("place")).alias("earlier")
+    at_entry = held.join(bitmaps, "text_key").select("*", F.posexplode("held").alias("place", "code")).select(
+        "text_key", "root", "size", "reach", "bitmap", "code", F.slice("held", F.lit(1), F.col("place")).alias("earlier")
     )
     one, other = (
-        at_entry.select("entry", "code", *[F.col(c).alias(f"{c}_{side}") for c in ("text_key", "root", "size", "reach", "bitmap", "earlier")])
+        at_entry.select("code", *[F.col(c).alias(f"{c}_{side}") for c in ("text_key", "root", "size", "reach", "bitmap", "earlier")])
         for side in "ab"
     )
     needed = SIMILARITY / (1 + SIMILARITY) * (F.col("size_a") + F.col("size_b")) - 1e-6
     return (
-        one.join(other, ["entry", "code"])
+        one.join(other, "code")
         .where("text_key_a < text_key_b AND root_a != root_b AND size_a <= reach_b AND size_b <= reach_a")
         .where(~F.arrays_overlap("earlier_a", "earlier_b"))
         .where(F.least(_shared_at_most("a", "b"), _shared_at_most("b", "a")) >= needed)
@@ -223,10 +233,10 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     )
     # The last element is the number of shingles.
     entries = distinct.where(F.size("sketch") > 0).select(
-        "text_key", "id", F.element_at("sketch", -1).alias("size"), F.posexplode(F.slice("sketch", 1, ENTRIES)).alias("entry", "code")
+        "text_key", "id", F.element_at("sketch", -1).alias("size"), F.explode(F.slice("sketch", F.lit(1), F.size("sketch") - 1)).alias("code")
     )
-    shared = entries.groupBy("entry", "code").agg(F.count("*").alias("n")).where("n > 1")
-    crowded = entries.join(shared, ["entry", "code"]).checkpoint()
+    shared = entries.groupBy("code").agg(F.count("*").alias("n")).where("n > 1")
+    crowded = entries.join(shared, "code").checkpoint()
 
     involved = crowded.select(F.col("text_key").alias("key"), F.col("id").alias("first_id")).distinct()
     compared = (
@@ -236,9 +246,9 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     )
     company = crowded.groupBy("text_key").agg(F.sum("n").alias("company"))
     hubs = (
-        crowded.join(company, "text_key").groupBy("entry", "code").agg(F.max(F.struct("company", "text_key"))["text_key"].alias("hub"))
+        crowded.join(company, "text_key").groupBy("code").agg(F.max(F.struct("company", "text_key"))["text_key"].alias("hub"))
     )
-    stars = crowded.join(hubs, ["entry", "code"]).where("text_key != hub").select(F.col("hub").alias("a"), F.col("text_key").alias("b"))
+    stars = crowded.join(hubs, "code").where("text_key != hub").select(F.col("hub").alias("a"), F.col("text_key").alias("b"))
     roots = connected_components(_linked(stars.distinct(), compared))
     missing = _unlinked_pairs(crowded, roots, compared)
     if not missing.isEmpty():

@@ -75,6 +75,16 @@ def test_near_duplicates_match_all_pairs(spark):
     assert got == {i: find(i) for i in range(len(texts))}
 
 
+def test_short_texts_with_one_more_word_are_linked(spark):
+    rng = random.Random(5)
+    texts = []
+    for i in range(600):
+        words = sentence(rng, 8 + i % 30).split()
+        texts += [" ".join(words), " ".join([*words, "more"])]
+    got = {r.doc_id: r.class_id for r in near_duplicate_classes(documents(spark, texts)).collect()}
+    assert got == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_bitmaps_never_overstate_differences():
     rng = random.Random(5)
     words = [f"w{rng.randrange(400)}" for _ in range(900)]
