@@ -38,8 +38,9 @@ def site_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def license_scan(spark: SparkSession, root: str) -> DataFrame:
-    """License notices in every document."""
-    return license_notices(read_table(spark, root, "documents"))
+    """The licenses that every document's notices name, with the best containment and the first place of each."""
+    found = license_notices(read_table(spark, root, "documents")).withColumn("license", F.substring_index("license", " ", 1))
+    return found.groupBy("doc_id", "license").agg(F.max("containment").alias("containment"), F.min("first_word").alias("first_word"))
 
 
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 from collections import Counter
 
-import pytest
 from pyspark.sql import functions as F
 
 from quarry.llm.licenses import NOTICES, bands_needed, license_notices
@@ -94,13 +93,29 @@ def test_long_passages_go_from_few_pages_of_a_large_site(spark):
     assert texts == Counter([*(page.removesuffix(f"\n{passage}") for page in pages), *edited])
 
 
-@pytest.mark.parametrize("name", list(NOTICES))
-def test_each_notice_is_found_wherever_it_stands(spark, name):
+def test_each_notice_is_found_wherever_it_stands(spark):
     # Filler words made up so that no template holds them.
-    docs = documents(spark, [" ".join([f"f{i}" for i in range(before)] + [NOTICES[name], "g1 g2."]) for before in range(0, 40, 3)])
-    found = license_notices(docs).where(F.col("license") == name).collect()
-    assert sorted(r.doc_id for r in found) == list(range(14))
-    assert all(r.containment == 1.0 for r in found)
+    cases = [(name, before) for name in NOTICES for before in range(0, 40, 3)]
+    docs = documents(spark, [" ".join([f"f{i}" for i in range(before)] + [NOTICES[name], "g1 g2."]) for name, before in cases])
+    found = {(r.doc_id, r.license): r.containment for r in license_notices(docs).collect()}
+    assert [found.get((i, name)) for i, (name, _) in enumerate(cases)] == [1.0] * len(cases)
+
+
+def test_other_wordings_and_versions_are_told_apart(spark):
+    wordings = {
+        "Licensed under the MIT License": "MIT",
+        "Licensed under the Apache License 2.0": "Apache-2.0",
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+        "distributed under the terms of the GNU Lesser General Public License v2.1": "LGPL-2.1",
+        "released under the GNU Affero General Public License version 3": "AGPL-3.0",
+        "available under the ISC License": "ISC",
+        "under a Creative Commons Attribution-ShareAlike 3.0 Unported License": "CC-BY-SA-3.0",
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "CC0 1.0 Universal": "CC0-1.0",
+    }
+    found = license_notices(documents(spark, list(wordings))).collect()
+    assert {(r.doc_id, r.license.split(" ")[0]) for r in found} == set(enumerate(wordings.values()))
 
 
 def test_texts_without_notices(spark):
