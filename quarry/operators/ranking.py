@@ -10,12 +10,8 @@ buckets however Spark partitions them.
 
 from __future__ import annotations
 
-import math
-from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,38 +56,25 @@ def _running_count(df: DataFrame, keys: Sequence[str], bucket: str, order: Seque
     return joined.withColumn(output, (F.col("_rk_in") + F.col("_rk_before")).cast("bigint")).drop("_rk_in", "_rk_before")
 
 
-def _with_text_bucket(df: DataFrame, column: str, tie: Column) -> DataFrame:
-    """``_with_value_bucket`` for strings, cut at the values of some random rows, among which are all frequent ones."""
-    drawn = df.where(qcol(column).isNotNull()).select(qcol(column).alias("bound")).orderBy(F.rand(7)).limit(BUCKETS)
-    bounds = sorted({r.bound for r in drawn.collect()})
-
-    @F.pandas_udf(T.IntegerType())
-    def place(values: pd.Series) -> pd.Series:
-        # Code points sort like UTF-8 bytes.  A bound has the odd place to itself.
-        return values.map(lambda v: -1 if v is None else bisect_left(bounds, v) + bisect_right(bounds, v)).astype("int32")
-
-    placed = df.withColumn("_rk_at", place(qcol(column)))
-    spread = F.when(F.col("_rk_at") % 2 != 0, F.shiftright(tie, 56)).otherwise(F.lit(0).cast("bigint"))
-    return placed.withColumn("_rk_bucket", F.struct(F.col("_rk_at").alias("at"), spread.alias("tie"))).drop("_rk_at")
-
-
 def _with_value_bucket(df: DataFrame, column: str, tie: Column) -> DataFrame:
-    """Add ``_rk_bucket``, which rises with ``column`` and, among rows of one frequent value, with ``tie``."""
-    if isinstance(df.schema[column].dataType, T.StringType):
-        return _with_text_bucket(df, column, tie)
-    value = qcol(column).cast("double")
-    shares = [i / BUCKETS for i in range(1, BUCKETS)]
-    bounds = df.agg(F.percentile_approx(F.when(~F.isnan(value), value), shares, 10 * BUCKETS)).first()[0] or []
-    # A value that is frequent enough to matter is one of the bounds, and has the odd bucket that starts there to itself.
-    splits = sorted({-math.inf, math.inf} | {x for b in bounds for x in (b, math.nextafter(b, math.inf))})
-    singles = [float(i) for i, start in enumerate(splits) if start in set(bounds)]
-    cut = Bucketizer(splits=splits, inputCol="_rk_value", outputCol="_rk_at", handleInvalid="keep")
-    placed = cut.transform(df.withColumn("_rk_value", value))
-    at = F.col("_rk_at")
-    spread = F.when(at.isin(singles) | value.isNull() | F.isnan(value), F.shiftright(tie, 56)).otherwise(F.lit(0).cast("bigint"))
-    # NULL comes first in Spark's order and NaN last.
-    first = F.when(value.isNull(), F.lit(-1.0)).otherwise(at)
-    return placed.withColumn("_rk_bucket", F.struct(first.alias("at"), spread.alias("tie"))).drop("_rk_value", "_rk_at")
+    """Add ``_rk_bucket``, which rises with ``column`` and, among rows of one frequent value, with ``tie``.
+
+    Values are compared as they are, in Spark's own order of their type, with
+    the values of some random rows, among which are all frequent ones.
+    """
+    value = qcol(column)
+    drawn = df.where(value.isNotNull()).select(value.alias("bound")).orderBy(F.rand(7)).limit(BUCKETS)
+    bounds = [F.lit(r.bound) for r in drawn.distinct().orderBy("bound").collect()]
+    held = F.array(*bounds).cast(T.ArrayType(df.schema[column].dataType))
+    # Binary search for the number of bounds up to the value.
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(bounds).bit_length()))]).cast("array<int>")
+    below = F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(held, n + step - 1) <= value, n + step).otherwise(n))
+    placed = df.withColumn("_rk_below", below)
+    # A bound has the odd place to itself; NULL comes first.
+    on_bound = F.coalesce(F.get(held, F.col("_rk_below") - 1) == value, value.isNull())
+    spread = F.when(on_bound, F.shiftright(tie, 56)).otherwise(F.lit(0).cast("bigint"))
+    at = 2 * F.col("_rk_below") - on_bound.cast("int")
+    return placed.withColumn("_rk_bucket", F.struct(at.alias("at"), spread.alias("tie"))).drop("_rk_below")
 
 
 def ordinal_rank(df: DataFrame, order_by: str, partition_by: Sequence[str] = (), output: str = "position") -> DataFrame:

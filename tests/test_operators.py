@@ -192,6 +192,16 @@ def test_strings_with_a_long_common_start_rank_by_bytes(spark):
     assert [r.level for r in ranked] == [None, *sorted(levels, key=str.encode)]
 
 
+def test_large_integers_and_odd_numbers_rank_exactly(spark):
+    # Neighbours from 2**60 on are equal as doubles.
+    df = spark.range(2**60, 2**60 + 20_000).repartition(7)
+    assert ordinal_rank(df, "id").where(F.col("position") != F.col("id") - 2**60 + 1).count() == 0
+    odd = [(None,), (float("-inf"),), (-0.5,), (0.0,), (7.25,), (float("inf"),), (float("nan"),)]
+    ranked = ordinal_rank(spark.createDataFrame(odd[::-1], "v double"), "v").orderBy("position").collect()
+    assert [str(r.v) for r in ranked] == [str(v) for v, in odd]
+    assert ordinal_rank(df.limit(0), "id").count() == 0
+
+
 def test_ranks_of_many_wide_rows_are_complete(spark):
     n = 2_000_000
     df = spark.range(n).select(
