@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from quarry.llm.archive import read_archive, write_archive
 from quarry.llm.decontamination import benchmark_hits, contamination_report
+from quarry.llm.divergence import source_divergence
 from quarry.llm.licenses import license_notices
 from quarry.llm.lines import drop_boilerplate
+from quarry.llm.mixing import mix_sources
 from quarry.llm.near_duplicates import near_duplicate_classes
 from quarry.llm.pieces import Vocabulary, encode_pieces
 from quarry.llm.quality import document_quality
@@ -103,3 +105,13 @@ def quality_rules(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     """Benchmark passages in every document."""
     return contamination_report(benchmark_hits(read_table(spark, root, "documents"), read_table(spark, root, "benchmark")))
+
+
+def source_audit(spark: SparkSession, root: str) -> DataFrame:
+    """How far each source's wording departs from its language and from the language's other sources."""
+    return source_divergence(read_table(spark, root, "documents"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How often every document goes into a mix that gives sources the weights 1, 2 and 3 in turn."""
+    return mix_sources(read_table(spark, root, "documents"))
