@@ -1,7 +1,7 @@
 """How far the wording of each source departs from its language and from other sources.
 
 Terms travel as 64-bit digests.  One pass over the texts writes a table with a
-row per term, source and task; the columns of counts are all that later steps
+row per term, language and task; its columns of counts are all that later steps
 read from it.  The column of spelled terms is read for frequent digests alone,
 and its smallest and largest text per digest tell whether two terms share one,
 in which case they get digests of their own.
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,10 @@ from quarry.functions import qcol
 from quarry.operators.ranking import ordinal_rank
 from quarry.session import ensure_checkpoint_dir, scratch_path
 
-#: Counted terms that a task holds before it writes them out (about 100 MB).
-HELD_TERMS = 500_000
+#: Counts per term and source that a task holds before it writes them out (about 200 MB).
+HELD_TERMS = 1_000_000
+#: Kept terms that every task may receive (about 50 MB); more of them are joined through a shuffle.
+BROADCAST_ROWS = 1_000_000
 #: Bytes of one text that are split at once.
 PIECE = 1 << 20
 #: Terms and sources that one task compares at once.
@@ -43,25 +46,37 @@ def _pieces(text: str) -> Iterator[list[bytes]]:
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences and documents of every term of each group; a row without a term for the group itself."""
-    held: dict[tuple[str, str], tuple[Counter, Counter]] = {}
+    """For every term of a language its documents, its occurrences and how these are spread over sources.
+
+    A row without a term names all sources that a language has.
+    """
+    held: dict[str, tuple[Counter, dict[str, Counter]]] = {}
 
     def told() -> Iterator[pa.RecordBatch]:
-        for (lang, source), (occurrences, documents) in held.items():
-            terms = [None, *occurrences]
-            columns = [
-                pa.array([lang] * len(terms)),
-                pa.array([source] * len(terms)),
-                pa.array(terms, pa.string()),
-                pa.array([0, *map(documents.__getitem__, occurrences)], pa.int64()),
-                pa.array([0, *occurrences.values()], pa.int64()),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, ["lang", "source", "term", "documents", "occurrences"])
+        for lang, (documents, by_source) in held.items():
+            row_of = {term: i for i, term in enumerate(documents, 1)}
+            lengths = [len(counts) for counts in by_source.values()]
+            rows = np.fromiter(chain(repeat(0, len(lengths)), *(map(row_of.__getitem__, counts) for counts in by_source.values())), np.int32)
+            n = np.fromiter(chain(repeat(0, len(lengths)), *(counts.values() for counts in by_source.values())), np.int64)
+            sources = np.concatenate([np.arange(len(lengths)), np.repeat(np.arange(len(lengths)), lengths)])
+            order = np.argsort(rows, kind="stable")
+            starts = np.searchsorted(rows[order], np.arange(len(documents) + 2))
+            names = pa.DictionaryArray.from_arrays(pa.array(sources[order]), pa.array(list(by_source))).cast(pa.string())
+            uses = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.StructArray.from_arrays([names, pa.array(n[order])], ["source", "n"]))
+            columns = {
+                "lang": pa.repeat(lang, len(uses)),
+                "term": pa.array([None, *documents], pa.string()),
+                "documents": pa.array([0, *documents.values()]),
+                "occurrences": pa.array(np.add.reduceat(n[order], starts[:-1])),
+                "uses": uses,
+            }
+            yield from pa.table(columns).to_batches(max_chunksize=50_000)
 
     size = 0
     for batch in batches:
         for lang, source, text in zip(*(column.to_pylist() for column in batch.columns)):
-            occurrences, documents = held.setdefault((lang, source), (Counter(), Counter()))
+            documents, by_source = held.setdefault(lang, (Counter(), {}))
+            occurrences = by_source.setdefault(source, Counter())
             size -= len(occurrences)
             seen: set[bytes] = set()
             for terms in _pieces(text):
@@ -76,6 +91,18 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from told()
 
 
+def _sent(rows: DataFrame) -> DataFrame:
+    """``rows``, broadcast if they are few enough."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
+def _written(rows: DataFrame, purpose: str) -> DataFrame:
+    """``rows`` as a table of columns, of which later steps read what they need."""
+    path = scratch_path(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def _share(count: str, total: str, terms: str) -> Column:
     """A term's smoothed share in billionths, plus 1.  Counts times a billion need more than 64 bits."""
     return F.expr(f"1 + (1000000000BD * ({count} + 2)) div cast({total} + 2 * {terms} AS decimal(20, 0))")
@@ -137,20 +164,18 @@ def source_divergence(
     gaps of 0.  A language's only source has no pairs, and an empty table no
     rows.
     """
-    spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(*[F.coalesce(qcol(c).cast("string"), F.lit("")).alias(n) for n, c in (("lang", lang_col), ("source", source_col), ("text", text_col))])
-    path = scratch_path(spark, "terms")
-    counted = texts.mapInArrow(_tally, "lang string, source string, term string, documents bigint, occurrences bigint")
-    counted.withColumn("code", F.when(F.col("term").isNotNull(), digest(F.col("term")))).write.parquet(path)
-    table = spark.read.parquet(path)
+    counted = texts.mapInArrow(_tally, "lang string, term string, documents bigint, occurrences bigint, uses array<struct<source: string, n: bigint>>")
+    table = _written(counted.withColumn("code", F.when(F.col("term").isNotNull(), digest(F.col("term")))), "terms")
 
     seed = 0
     while True:
         coded = table.where("code IS NOT NULL")
         by_lang = coded.groupBy("lang", "code").agg(F.sum("documents").alias("documents"), F.sum("occurrences").alias("in_lang"))
         kept = by_lang.where(F.col("documents") >= min_documents).select("lang", "code", "in_lang").checkpoint()
-        spelled = coded.select("lang", "code", "term").join(kept, ["lang", "code"], "left_semi").select("code", "term").distinct()
+        known = _sent(kept)
+        spelled = coded.select("lang", "code", "term").join(known, ["lang", "code"], "left_semi").select("code", "term").distinct()
         texts_of = spelled.groupBy("code").agg(F.min("term").alias("term"), F.max("term").alias("last")).checkpoint()
         shared = texts_of.where("term != last")
         if shared.isEmpty():
@@ -159,16 +184,17 @@ def source_divergence(
         new = F.when(F.col("last").isNotNull(), F.xxhash64(F.lit(seed), "term")).otherwise(F.col("code"))
         table = table.join(shared.select("code", "last"), "code", "left").withColumn("code", new).drop("last")
 
-    cells = (
-        coded.select("lang", "source", "code", "occurrences")
-        .join(kept, ["lang", "code"])
+    cells = _written(
+        coded.select("lang", "code", "uses")
+        .join(known, ["lang", "code"])
+        .select("lang", "code", "in_lang", F.inline("uses"))
         .groupBy("lang", "source", "code")
-        .agg(F.sum("occurrences").alias("n"), F.first("in_lang").alias("in_lang"))
-        .checkpoint()
+        .agg(F.sum("n").alias("n"), F.first("in_lang").alias("in_lang")),
+        "term-counts",
     )
     langs = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("in_lang").alias("lang_total"))
     totals = cells.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    numbered = ordinal_rank(table.select("lang", "source").distinct(), "source", ["lang"], "number")
+    numbered = ordinal_rank(table.where("code IS NULL").select("lang", F.inline("uses")).select("lang", "source").distinct(), "source", ["lang"], "number")
     sources = numbered.join(totals, ["lang", "source"], "left").join(langs, "lang", "left").fillna(0, ["total", "terms", "lang_total"])
     sources = sources.withColumns({"tile": F.floor((F.col("number") - 1) / TILE_SOURCES), "none": F.lit(0)})
     # Without terms there is nothing to compare, and the share is never used.
