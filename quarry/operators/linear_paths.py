@@ -20,6 +20,7 @@ squared error is also exact from the held-out fold's moments.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -40,14 +41,25 @@ class Moments:
     def __add__(self, o: "Moments") -> "Moments":
         return Moments(self.n + o.n, self.sx + o.sx, self.sy + o.sy, self.syy + o.syy, self.sxx + o.sxx, self.sxy + o.sxy)
 
+    def mapped(self, a: np.ndarray, shift: np.ndarray) -> "Moments":
+        """The moments that the features ``a @ (x - shift)`` have on the same rows."""
+        sx = self.sx - self.n * shift
+        sxx = self.sxx - np.outer(self.sx, shift) - np.outer(shift, self.sx) + self.n * np.outer(shift, shift)
+        return Moments(self.n, a @ sx, self.sy, self.syy, a @ sxx @ a.T, a @ (self.sxy - self.sy * shift))
 
-def fold_moments(df: DataFrame, group: str, features: str, label: str, d: int) -> dict[int, Moments]:
+
+def fold_moments(df: DataFrame, group: str, features: str | Sequence[str], label: str, d: int | None = None) -> dict[int, Moments]:
     """Count, sums and cross-product sums of ``features`` (a vector of size
-    ``d``) and ``label`` per value of ``group``, from one aggregation.  Only
-    (d + 1)(d + 2)/2 numbers per group reach the driver."""
-    arr = df.select(F.col(group).alias("_grp"), vector_to_array(F.col(features)).alias("_x"),
-                    F.col(f"`{label}`").cast("double").alias("_y"))
-    x = [F.col("_x")[j] for j in range(d)]
+    ``d``, or a list of columns) and ``label`` per value of ``group``, from one
+    aggregation.  Only (d + 1)(d + 2)/2 numbers per group reach the driver."""
+    if isinstance(features, str):
+        held = [vector_to_array(F.col(features)).alias("_x")]
+        x = [F.col("_x")[j] for j in range(d)]
+    else:
+        d = len(features)
+        held = [F.col(f"`{c}`").cast("double").alias(f"_x{j}") for j, c in enumerate(features)]
+        x = [F.col(f"_x{j}") for j in range(d)]
+    arr = df.select(F.col(group).alias("_grp"), *held, F.col(f"`{label}`").cast("double").alias("_y"))
     y = F.col("_y")
     aggs = [F.count(F.lit(1)).alias("n"), F.sum(y).alias("sy"), F.sum(y * y).alias("syy")]
     aggs += [F.sum(x[j]).alias(f"sx{j}") for j in range(d)]
@@ -150,3 +162,19 @@ def squared_error(m: Moments, b: float, w: np.ndarray) -> float:
     """Mean of (y - b - x'w)^2 over the rows summarised by ``m``."""
     sse = m.syy - 2 * b * m.sy - 2 * w @ m.sxy + m.n * b * b + 2 * b * (w @ m.sx) + w @ m.sxx @ w
     return float(max(sse, 0.0) / m.n)
+
+
+def path_errors(train: Moments, test: Moments | None, settings: Sequence[tuple[float, float]]) -> list[float]:
+    """Held-out mean squared error of every ``(reg, enp)``, fitted to ``train``.
+
+    Each mix's penalties are walked from strong to weak, and every solve starts
+    from the previous solution.
+    """
+    errors = [0.0] * len(settings)
+    before, w = None, None
+    for j in sorted(range(len(settings)), key=lambda j: (settings[j][1], -settings[j][0])):
+        reg, enp = settings[j]
+        b, w = solve(train, reg, enp, start=w if enp == before else None)
+        before = enp
+        errors[j] = squared_error(test, b, w) if test is not None else float("nan")
+    return errors

@@ -17,10 +17,11 @@ from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from functools import reduce
 
-from pyspark.ml import Estimator, PipelineModel
+import numpy as np
+from pyspark import StorageLevel
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -28,8 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.features import fit_stages
-from quarry.operators.linear_paths import fold_moments, squared_error
-from quarry.operators.linear_paths import solve as solve_moments
+from quarry.operators.linear_paths import Moments, fold_moments, path_errors
 from quarry.operators.logistic_paths import design, fit_paths, losses
 from quarry.operators.metrics import classification_metrics, regression_metrics
 from quarry.operators.sampling import assign_folds
@@ -256,20 +256,60 @@ def grid_search(
         for c in cached:
             c.unpersist()
         folds.close()
+    table, best, score = _ranked(spark, grid, scores, k, metric)
+    feats_all = fit_stages(feature_stages, df)
+    train_all = feats_all.transform(df)
+    final = make_model(grid[best], fold_info(train_all, label)).fit(train_all)
+    return GridResult(table, dict(grid[best]), score, PipelineModel([*feats_all.stages, final]))
+
+
+def _ranked(spark: SparkSession, grid: Sequence[dict], scores: Sequence[float], k: int, metric: str) -> tuple[DataFrame, int, float]:
+    """The grid with its mean scores, deviations and ranks, the best point's place in it and that point's score.
+
+    ``scores`` has ``k`` fold scores of each grid point, one point after another.
+    """
     per_point = [scores[j * k:(j + 1) * k] for j in range(len(grid))]
     means = [sum(s) / k for s in per_point]
     sds = [math.sqrt(sum((x - m) ** 2 for x in s) / (k - 1)) if k > 1 else 0.0 for s, m in zip(per_point, means)]
     order = sorted(range(len(grid)), key=lambda j: means[j] if lower_is_better(metric) else -means[j])
-    best = order[0]
     rank = {j: r + 1 for r, j in enumerate(order)}
     names = list(grid[0].keys())
     rows = [tuple(float(grid[j][n]) for n in names) + (means[j], sds[j], rank[j]) for j in range(len(grid))]
     schema = ", ".join(f"`{n}` double" for n in names) + f", mean_{metric} double, sd_{metric} double, rank int"
-    table = spark.createDataFrame(rows, schema)
-    feats_all = fit_stages(feature_stages, df)
-    train_all = feats_all.transform(df)
-    final = make_model(grid[best], fold_info(train_all, label)).fit(train_all)
-    return GridResult(table, dict(grid[best]), means[best], PipelineModel([*feats_all.stages, final]))
+    return spark.createDataFrame(rows, schema), order[0], means[order[0]]
+
+
+def linear_grid_search(
+    df: DataFrame,
+    columns: Sequence[str],
+    features_of: Callable[[Moments], tuple[np.ndarray, np.ndarray]],
+    grid: Sequence[dict],
+    k: int = 5,
+    seed: int = 11,
+    label: str = "label",
+    derive: Transformer | None = None,
+) -> tuple[DataFrame, dict]:
+    """Cross-validate least-squares penalties by RMSE in one scan of ``df``, for features that are linear in ``columns``.
+
+    The scan sums products of the raw columns per fold.  ``features_of`` turns
+    a training set's moments into its feature map ``(a, shift)``, which stands
+    for ``a @ (x - shift)``: scaling or principal components that the training
+    rows alone define.  Fits and errors then follow from small matrices.
+    ``derive`` may add columns that each row's own values define.
+    ``grid`` has points of ``regParam`` and ``elasticNetParam``.  Returns the
+    ranked grid and its best point.
+    """
+    folded = assign_folds(df, k, seed, output=FOLD)
+    moments = fold_moments(derive.transform(folded) if derive else folded, FOLD, columns, label)
+    scores = []
+    for i in range(k):
+        train = reduce(lambda a, b: a + b, [m for fold, m in moments.items() if fold != i])
+        feature_map = features_of(train)
+        test = moments[i].mapped(*feature_map) if i in moments else None
+        errors = path_errors(train.mapped(*feature_map), test, [(p["regParam"], p["elasticNetParam"]) for p in grid])
+        scores.append([math.sqrt(e) for e in errors])
+    table, best, _ = _ranked(df.sparkSession, grid, [fold[j] for j in range(len(grid)) for fold in scores], k, "rmse")
+    return table, dict(grid[best])
 
 
 def _linear_grid_scores(folds, feat, settings_for, grid, metric, label, features) -> list[float]:
@@ -284,19 +324,8 @@ def _linear_grid_scores(folds, feat, settings_for, grid, metric, label, features
         train = reduce(lambda a, b: a + b, [m for f, m in moments.items() if f != i])
         sd = math.sqrt(max(train.syy / train.n - (train.sy / train.n) ** 2, 0.0))
         info = {"n": int(train.n), "label_sd": sd}
-        settings = [settings_for(p, info) for p in grid]
-        # Walk each mix's penalty path from strong to weak, warm-starting
-        # every solve from the previous solution.
-        order = sorted(range(len(grid)), key=lambda j: (settings[j][1], -settings[j][0]))
-        vals = [0.0] * len(grid)
-        prev_enp, w = None, None
-        for j in order:
-            reg, enp = settings[j]
-            b, w = solve_moments(train, reg, enp, start=w if enp == prev_enp else None)
-            prev_enp = enp
-            err = squared_error(test, b, w) if test is not None else float("nan")
-            vals[j] = math.sqrt(err) if metric == "rmse" else err
-        per_fold.append(vals)
+        errors = path_errors(train, test, [settings_for(p, info) for p in grid])
+        per_fold.append([math.sqrt(e) for e in errors] if metric == "rmse" else errors)
     return [per_fold[i][j] for j in range(len(grid)) for i in range(k)]
 
 

@@ -10,8 +10,11 @@ stages, so it can be saved and applied to a stream unchanged.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from datetime import datetime, timezone
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, StandardScaler
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,17 +23,18 @@ from pyspark.sql import functions as F
 from quarry.functions.scalar import threshold_flag
 from quarry.operators.distributions import group_slope, histogram, percentile_of_score, tail_probability
 from quarry.operators.features import ZScoreScaler, assemble, fit_stages, one_hot_slots, oriented_pca, pca_table
+from quarry.operators.linear_paths import Moments
 from quarry.operators.metrics import regression_metrics
 from quarry.operators.models import coefficient_table, linear_model
 from quarry.operators.sampling import sample_batches
-from quarry.operators.selection import grid_search, param_grid
+from quarry.operators.selection import linear_grid_search, param_grid
 from quarry.operators.transform import select_except
-from quarry.session import scratch_path
+from quarry.session import file_system, path_exists, publish, scratch_path
 from quarry.sources.files import write_csv_files
 from quarry.sources.tables import read_table, table_glob
 from quarry.streaming import sinks
 from quarry.streaming.scoring import score
-from quarry.streaming.sources import BATCH_BYTES, file_stream
+from quarry.streaming.sources import BATCH_BYTES, csv_stream, drop_csv, file_stream
 
 WEATHER = ["Temperature", "Humidity", "Wind_Speed", "General_Diffuse_Flows", "Diffuse_Flows"]
 ZONES = ["Power_Zone_1", "Power_Zone_2"]
@@ -256,19 +260,25 @@ def demand_training_rows(spark: SparkSession, root: str) -> DataFrame:
     return power(spark, root).na.drop(subset=MODEL_INPUTS)
 
 
-def fit_demand_model(rows: DataFrame) -> PipelineModel:
-    """Least squares of zone-3 power on the demand features, unpenalised."""
-    return fit_stages([*demand_feature_stages(), linear_model(0.0, 0.0, label=LABEL)], rows)
+def fit_demand_model(rows: DataFrame, penalty: float = 0.0, l1_share: float = 0.0) -> PipelineModel:
+    """Least squares of zone-3 power on the demand features, with an elastic-net penalty if one is given."""
+    return fit_stages([*demand_feature_stages(), linear_model(penalty, l1_share, label=LABEL)], rows)
 
 
-def demand_model(spark: SparkSession, root: str, path: str) -> PipelineModel:
-    """The demand model kept in the folder ``path``, where it is fitted and saved first if there is none."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
-        save_model(fit_demand_model(demand_training_rows(spark, root)), path)
+def kept_model(spark: SparkSession, path: str, fit: Callable[[], PipelineModel]) -> PipelineModel:
+    """The model kept in the folder ``path``, where it is fitted and saved first if there is none."""
+    if not path_exists(spark, path):
+        staged = f"{path}-{uuid.uuid4().hex}"
+        fit().write().save(staged)
+        publish(spark, staged, path)
     return PipelineModel.load(path)
 
 
+def demand_model(spark: SparkSession, root: str, path: str) -> PipelineModel:
+    """The unpenalised demand model, kept in the folder ``path``."""
+    return kept_model(spark, path, lambda: fit_demand_model(demand_training_rows(spark, root)))
+
+
 def power_demand_fit(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Coefficients of the demand model by term name.  The model stays in ``model_path`` for scoring jobs."""
     model = demand_model(spark, root, model_path or scratch_path(spark, "demand_model"))
@@ -295,24 +305,33 @@ def power_demand_backtest(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def power_demand_tuning(spark: SparkSession, root: str, parallelism: int = 8) -> DataFrame:
-    """5-fold cross-validated RMSE of the demand model over an 11 x 11 grid
-    of penalty strength and L1 mix.  Feature stages are refitted inside each
-    training fold.  One row per grid point, ranked; rank 1 is the winner."""
-    rows = demand_training_rows(spark, root)
+def demand_feature_map(train: Moments) -> tuple[np.ndarray, np.ndarray]:
+    """The features of :func:`demand_feature_stages` as a linear map of raw columns, learned from the moments of training rows."""
+    scaled, weather = len(WEATHER) + len(ZONES), len(WEATHER)
+    mean = train.sx / train.n
+    covariance = (train.sxx - train.n * np.outer(mean, mean)) / (train.n - 1)
+    sd = np.sqrt(np.diag(covariance)[:scaled])
+    correlation = covariance[:weather, :weather] / np.outer(sd[:weather], sd[:weather])
+    components = np.linalg.eigh(correlation)[1][:, :-3:-1]
+    a = np.zeros((len(TERMS), len(mean)))
+    a[:2, :weather] = components.T / sd[:weather]
+    a[2:4, weather:scaled] = np.diag(1 / sd[weather:])
+    a[4:, scaled:] = np.eye(len(TERMS) - 4)
+    return a, np.where(np.arange(len(mean)) < scaled, mean, 0.0)
+
+
+def tune_demand(rows: DataFrame) -> tuple[DataFrame, dict]:
+    """RMSE over 5 folds of all 121 penalties of the demand model, ranked, and the best of them."""
     grid = param_grid(regParam=REG_GRID, elasticNetParam=MIX_GRID)
-    result = grid_search(
-        rows, demand_feature_stages(),
-        lambda p, _: linear_model(p["regParam"], p["elasticNetParam"], label=LABEL),
-        grid, k=5, seed=23, metric="rmse", label=LABEL, parallelism=parallelism,
-        penalty=lambda p, _: (float(p["regParam"]), float(p["elasticNetParam"])),
-    )
-    return result.table.orderBy("rank")
+    columns = [*WEATHER, *ZONES, "night", *MONTH_TERMS]
+    return linear_grid_search(rows, columns, demand_feature_map, grid, k=5, seed=23, label=LABEL, derive=demand_feature_stages()[0])
 
 
-def save_model(model: PipelineModel, path: str) -> str:
-    model.write().save(path)
-    return path
+def power_demand_tuning(spark: SparkSession, root: str) -> DataFrame:
+    """5-fold cross-validated RMSE of the demand model over an 11 x 11 grid
+    of penalty strength and L1 mix.  Scaling and weather components are learned
+    inside each training fold.  One row per grid point, ranked; rank 1 is the winner."""
+    return tune_demand(demand_training_rows(spark, root))[0].orderBy("rank")
 
 
 def power_stream_scoring(
@@ -335,6 +354,40 @@ def power_stream_scoring(
     return spark.read.parquet(out + "/data")
 
 
+def tuned_demand_model(spark: SparkSession, root: str, path: str) -> PipelineModel:
+    """The demand model with the penalty that does best over 5 folds, kept in the folder ``path``."""
+
+    def fit() -> PipelineModel:
+        rows = demand_training_rows(spark, root)
+        best = tune_demand(rows)[1]
+        return fit_demand_model(rows, best["regParam"], best["elasticNetParam"])
+
+    return kept_model(spark, path, fit)
+
+
+def power_dropped_file_scoring(
+    spark: SparkSession, root: str, watched: str | None = None, model_path: str | None = None, out: str | None = None
+) -> DataFrame:
+    """Score readings that arrive in CSV files with the tuned demand model.
+
+    ``watched`` is the folder that the files are dropped into; without it, the
+    table's own readings are written as CSV files and dropped into a folder
+    under ``out``.  The model is tuned once and kept in ``model_path``, by
+    default also under ``out``.  Called again with the same ``out``, the job
+    goes on with the files that it has not scored yet, and a job that was cut
+    off neither drops nor scores a reading twice.
+    """
+    out = out or scratch_path(spark, "dropped_scores")
+    readings = power(spark, root)
+    model = tuned_demand_model(spark, root, model_path or f"{out}/model")
+    if watched is None:
+        watched = f"{out}/dropped/*"
+        drop_csv(readings, f"{out}/dropped/readings")
+    arriving = csv_stream(spark, watched, readings.schema, maxBytesPerTrigger=BATCH_BYTES)
+    sinks.to_folder(score(arriving, model, ["reading_id", "substation", "ts"], LABEL), f"{out}/data", f"{out}/checkpoint")
+    return spark.read.parquet(f"{out}/data")
+
+
 def stream_sample_batches(spark: SparkSession, root: str, seed: int = 42, watched: str | None = None) -> DataFrame:
     """Cut 20 seeded samples of 5 readings and drop each, as one finished
     header CSV file, into a folder a stream watches.
@@ -354,19 +407,13 @@ def stream_sample_batches(spark: SparkSession, root: str, seed: int = 42, watche
 
 def publish_files(spark: SparkSession, staging: str, watched: str) -> list[str]:
     """Move each finished ``<by>=<v>/part-*.csv`` file to ``watched/batch_<v>.csv``."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path_cls = jvm.org.apache.hadoop.fs.Path
-    fs = path_cls(staging).getFileSystem(conf)
-    fs.mkdirs(path_cls(watched))
+    storage, written = file_system(spark, f"{staging}/*=*/part-*.csv")
     moved = []
-    for status in fs.globStatus(path_cls(staging + "/*=*/part-*.csv")):
-        src = status.getPath()
-        value = src.getParent().getName().split("=", 1)[1]
-        dst = path_cls(f"{watched}/batch_{int(value):02d}.csv")
-        if not fs.rename(src, dst):
-            raise RuntimeError(f"could not publish {src}")
-        moved.append(dst.toString())
+    for status in storage.globStatus(written):
+        source = status.getPath()
+        value = source.getParent().getName().split("=", 1)[1]
+        moved.append(f"{watched}/batch_{int(value):02d}.csv")
+        publish(spark, source.toString(), moved[-1])
     return moved
 
 

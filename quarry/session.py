@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -34,6 +35,21 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/quarry/{purpose}-{uuid.uuid4().hex}"
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's shuffle partition count."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+def file_system(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The storage that ``path`` lies in, and the path as its own type."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    storage, location = file_system(spark, path)
+    return storage.exists(location)
+
+
+def publish(spark: SparkSession, staged: str, path: str) -> None:
+    """Give a finished file or folder its final name, so that nobody finds a half-written one there."""
+    storage, location = file_system(spark, path)
+    _, source = file_system(spark, staged)
+    storage.mkdirs(location.getParent())
+    if storage.exists(location) or not storage.rename(source, location):
+        raise FileExistsError(f"could not publish {staged} as {path}")

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 CORRUPT_COLUMN = "_corrupt_record"
 
 # Options shared by the writer and the reader so that text round-trips.
-_CSV_OPTIONS = {
+CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -30,12 +30,12 @@ _CSV_OPTIONS = {
 _WRITE_OPTIONS = {"nullValue": ""}
 # The parser substitutes ``nullValue`` only for unquoted empty fields, so a
 # marker that never occurs in data keeps NULL apart from quoted empty text.
-_READ_OPTIONS = {"nullValue": "\u0000"}
+READ_OPTIONS = {"nullValue": "\u0000"}
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists") -> str:
     """Write ``df`` as header CSV part files under ``path`` (no index column)."""
-    (df.write.mode(mode).options(**_CSV_OPTIONS, **_WRITE_OPTIONS).option("header", "true").option("sep", sep).csv(path))
+    (df.write.mode(mode).options(**CSV_OPTIONS, **_WRITE_OPTIONS).option("header", "true").option("sep", sep).csv(path))
     return path
 
 
@@ -48,7 +48,7 @@ def write_csv_files(df: DataFrame, path: str, by: str, sep: str = ",") -> str:
     (
         df.repartition(by)
         .write.mode("errorifexists")
-        .options(**_CSV_OPTIONS, **_WRITE_OPTIONS)
+        .options(**CSV_OPTIONS, **_WRITE_OPTIONS)
         .option("header", "true")
         .option("sep", sep)
         .partitionBy(by)
@@ -75,7 +75,7 @@ def read_csv(
     ``multiline`` a quoted value may hold line breaks; each file is then read
     by one task, so write many files rather than one huge one.
     """
-    reader = spark.read.options(**_CSV_OPTIONS, **_READ_OPTIONS).option("header", "true").option("sep", sep)
+    reader = spark.read.options(**CSV_OPTIONS, **READ_OPTIONS).option("header", "true").option("sep", sep)
     reader = reader.option("multiLine", "true" if multiline else "false")
     if schema is not None:
         if quarantine:
