@@ -26,7 +26,9 @@ from quarry.operators.summaries import distinct_rows
 from quarry.operators.transform import sentinel_to_null
 from quarry.session import scratch_path
 from quarry.sources.files import read_csv, write_csv
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, table_glob
+from quarry.streaming.sources import BATCH_BYTES, file_stream
+from quarry.streaming.totals import drop_copies, running_means
 
 SENTINEL = -200
 NO2_RANGE = (90, 115)
@@ -282,3 +284,26 @@ SELECT device, count(*) AS readings, count(read_at) AS timed, count(*) FILTER (W
        avg(h) FILTER (WHERE h > 24) AS mean_late_hours, max(h) FILTER (WHERE h > 24) AS max_late_hours
 FROM d GROUP BY device
 """
+
+
+def air_daily_stream_means(spark: SparkSession, root: str, source: str | None = None, out: str | None = None) -> DataFrame:
+    """Mean CO and NO2 per device and day of all readings that have arrived, re-sent copies counted once.
+
+    A reading belongs to the day that it was taken, however late it comes.
+    ``source`` is the folder that the stream watches, by default the table
+    itself.  Called again with the same folder ``out``, the job takes up the
+    files that it has not read yet.
+    """
+    arriving = file_stream(spark, source or table_glob(root, "air_readings"), AIR_SCHEMA, maxBytesPerTrigger=BATCH_BYTES)
+    dated = drop_copies(arriving).withColumn("day", F.try_to_date("Date", "dd/MM/yyyy")).where("day IS NOT NULL")
+    measured = sentinel_to_null(dated, SENTINEL, ["CO_GT", "NO2_GT"])
+    return running_means(measured, ["device", "day"], {"mean_CO": "CO_GT", "mean_NO2": "NO2_GT"}, out or scratch_path(spark, "daily_means"), "readings")
+
+
+DAILY_STREAM_MEANS_SQL = """
+SELECT device, try_strptime("Date", '%d/%m/%Y')::DATE AS day, count(*) AS readings,
+       avg(CASE WHEN CO_GT != -200 AND NOT isnan(CO_GT) THEN CO_GT END) AS mean_CO, avg(nullif(NO2_GT, -200)) AS mean_NO2
+FROM (SELECT DISTINCT * FROM air_readings)
+WHERE try_strptime("Date", '%d/%m/%Y') IS NOT NULL
+GROUP BY ALL
+"""

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from quarry.operators.models import linear_model
 from quarry.operators.selection import grid_search, param_grid
-from quarry.plans import power
+from quarry.plans import air, power
 from quarry.session import path_exists
 from quarry.streaming.scoring import score
 from quarry.streaming.sources import drop_csv
-from tests.conftest import SF, SMALL
+from tests.conftest import ODD, SF, SMALL, assert_matches_sql
 
 
 def _rows(df):
@@ -77,3 +77,34 @@ def test_one_scan_ranks_penalties_like_separate_fits(spark):
     got = {(r.regParam, r.elasticNetParam): r.mean_rmse for r in table.collect()}
     assert len(got) == 121 and {p: got[p] for p in want} == pytest.approx(want, rel=1e-7)
     assert got[best["regParam"], best["elasticNetParam"]] == min(got.values())
+
+
+@pytest.mark.parametrize("root", [SF, ODD])
+def test_daily_means_of_a_stream_match_the_whole_table(spark, root):
+    assert_matches_sql(air.air_daily_stream_means(spark, root), root, air.DAILY_STREAM_MEANS_SQL)
+
+
+def test_daily_means_hold_for_any_arrival_and_after_a_stop(spark):
+    source, out = _folder(), _folder()
+    table = air.readings(spark, SMALL)
+    parts = table.union(table.limit(200)).randomSplit([0.2, 0.5, 0.3], seed=5)
+    for part in parts:
+        part.orderBy(F.rand(1)).write.mode("append").parquet(source)
+        means = air.air_daily_stream_means(spark, SMALL, source=source, out=out)
+    assert_matches_sql(means, SMALL, air.DAILY_STREAM_MEANS_SQL)
+    assert_matches_sql(air.air_daily_stream_means(spark, SMALL, source=source, out=out), SMALL, air.DAILY_STREAM_MEANS_SQL)
+
+
+def test_copies_are_rows_that_are_equal_in_every_column(spark):
+    source, out = _folder(), _folder()
+    day = "04/05/2023"
+    # Made-up readings: a copy, rows that differ in one value only, and days that don't exist.
+    rows = [
+        (1, "a", day, 2.0, -200, None), (1, "a", day, 2.0, -200, None), (1, "a", day, 2.0, None, None), (1, "a", day, 2.0, -200, ""),
+        (1, "a", day, -0.0, 7, "x"), (1, "a", day, 0.0, 7, "x"), (1, "a", day, float("nan"), 7, "x"), (1, "b", "31/02/2023", 1.0, 1, None), (1, "b", None, 1.0, 1, None),
+    ]
+    df = spark.createDataFrame(rows, "reading_id long, device string, Date string, CO_GT double, NO2_GT long, note string")
+    df.repartition(4).write.mode("append").parquet(source)
+    (found,) = air.air_daily_stream_means(spark, SMALL, source=source, out=out).collect()
+    assert (found.device, str(found.day), found.readings, found.mean_CO, found.mean_NO2) == ("a", "2023-05-04", 5, 1.5, 7.0)
+    assert air.air_daily_stream_means(spark, SMALL, source=_folder()).count() == 0
