@@ -22,9 +22,9 @@ from functools import reduce
 import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml import Estimator, PipelineModel, Transformer
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,9 +33,11 @@ from quarry.operators.linear_paths import Moments, fold_moments, path_errors
 from quarry.operators.logistic_paths import design, fit_paths, losses
 from quarry.operators.metrics import classification_metrics, regression_metrics
 from quarry.operators.sampling import assign_folds
+from quarry.operators.tree_paths import staged_losses
 
 FOLD = "_fold"
 ROWS_PER_PARTITION = 500_000
+TREES = (DecisionTreeClassifier, DecisionTreeRegressor, RandomForestClassifier, RandomForestRegressor)
 
 
 def param_grid(**axes: Sequence) -> list[dict]:
@@ -218,7 +220,9 @@ def grid_search(
     moments: one aggregation per fold for the whole grid (see
     :mod:`quarry.operators.linear_paths`).  Logistic grids scored by log-loss
     are fitted together, with one aggregation per Newton step (see
-    :mod:`quarry.operators.logistic_paths`).  Other models are fitted with
+    :mod:`quarry.operators.logistic_paths`).  Trees and forests that differ in
+    depth and size alone share one fit (see
+    :mod:`quarry.operators.tree_paths`).  Other models are fitted with
     MLlib, concurrently, and all grid points of a fold are scored in one
     pass.  The winner is refitted with MLlib on all rows either way.
     ``compact=False`` keeps the input's partitioning, which suits forests
@@ -246,11 +250,14 @@ def grid_search(
             infos = [fold_info(train_f[i], label) for i in range(k)]
             cached.extend(train_f + test_f)
 
-            def one(p: dict, i: int):
-                return lambda: make_model(p, infos[i]).fit(train_f[i])
+            if isinstance(probe, TREES):
+                per_fold = _tree_grid_scores(train_f, test_f, infos, make_model, grid, metric, label, parallelism)
+            else:
+                def one(p: dict, i: int):
+                    return lambda: make_model(p, infos[i]).fit(train_f[i])
 
-            fitted = _run([one(p, i) for i in range(k) for p in grid], parallelism)
-            per_fold = [_score_all(test_f[i], fitted[i * len(grid):(i + 1) * len(grid)], metric, label) for i in range(k)]
+                fitted = _run([one(p, i) for i in range(k) for p in grid], parallelism)
+                per_fold = [_score_all(test_f[i], fitted[i * len(grid):(i + 1) * len(grid)], metric, label) for i in range(k)]
             scores = [per_fold[i][j] for j in range(len(grid)) for i in range(k)]
     finally:
         for c in cached:
@@ -341,6 +348,37 @@ def _logistic_grid_scores(folds, feat, settings_for, grid, label, features) -> l
     return [fold[j] for j in range(len(grid)) for fold in per_fold]
 
 
+def _tree_grid_scores(train, test, infos, make_model, grid, metric, label, parallelism) -> list[list[float]]:
+    """Fold scores of tree or forest settings: those that differ in depth and number of trees alone share one fit per fold."""
+
+    def settings(i: int, p: dict) -> dict:
+        return {param.name: value for param, value in make_model(p, infos[i]).extractParamMap().items()}
+
+    def one(i: int, shared: list[int], depths: list[int], sizes: list[int]):
+        def task() -> dict[int, float]:
+            largest = make_model(grid[shared[0]], infos[i]).setMaxDepth(max(depths))
+            if hasattr(largest, "setNumTrees"):
+                largest.setNumTrees(max(sizes))
+            by_size, by_depth = sorted(set(sizes)), sorted(set(depths))
+            found = staged_losses(largest.fit(train[i]), test[i], label, by_depth, by_size, "mse" if metric == "rmse" else metric)
+            found = np.sqrt(found) if metric == "rmse" else found
+            return {j: float(found[by_size.index(n), by_depth.index(d)]) for j, d, n in zip(shared, depths, sizes)}
+        return task
+
+    tasks = []
+    for i in range(len(train)):
+        alike: dict[str, list[tuple[int, int, int]]] = {}
+        for j, p in enumerate(grid):
+            held = settings(i, p)
+            depth, size = held.pop("maxDepth"), held.pop("numTrees", 1)
+            alike.setdefault(repr(sorted(held.items())), []).append((j, depth, size))
+        tasks += [one(i, *map(list, zip(*points))) for points in alike.values()]
+    found = _run(tasks, parallelism)
+    groups = len(found) // len(train)
+    folds = [{j: x for part in found[i * groups:(i + 1) * groups] for j, x in part.items()} for i in range(len(train))]
+    return [[fold[j] for j in range(len(grid))] for fold in folds]
+
+
 def compare_feature_sets(
     df: DataFrame,
     feature_sets: Mapping[str, Sequence],
