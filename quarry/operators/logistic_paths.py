@@ -31,6 +31,8 @@ MAX_STEPS = 200
 TOLERANCE = 1e-7
 #: Log-loss of a row that a fit holds for all but impossible.
 WORST_LOSS = -np.log(1e-15)
+#: A penalty that no coefficient can bear.
+UNUSED = 1e300
 
 
 def design(df: DataFrame, features: str, label: str) -> DataFrame:
@@ -90,6 +92,15 @@ def _expand(rows: DataFrame, coefficients: np.ndarray) -> tuple[np.ndarray, np.n
     return means[:, 0], means[:, 1 : 1 + d], curvature
 
 
+def _smooth_steps(at: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, l1: np.ndarray, l2: np.ndarray) -> np.ndarray:
+    """:func:`_step` for fits without an L1 penalty, solved exactly, since coordinate descent is slow on nearly dependent features."""
+    new = np.zeros_like(at)
+    for f, used in enumerate(l1 == 0):
+        system = curvature[f][np.ix_(used, used)] + np.diag(l2[f, used])
+        new[f, used] = at[f, used] - np.linalg.lstsq(system, gradient[f, used] + l2[f, used] * at[f, used], rcond=1e-14)[0]
+    return new
+
+
 def _step(at: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, l1: np.ndarray, l2: np.ndarray) -> np.ndarray:
     """Coefficients that minimise each fit's quadratic model plus its penalty."""
     new, slope = at.copy(), gradient.copy()
@@ -108,9 +119,12 @@ def _step(at: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, l1: np.nd
     return new
 
 
-def fit_paths(rows: DataFrame, settings: list[tuple[float, float]]) -> np.ndarray:
+def fit_paths(rows: DataFrame, settings: list[tuple[float, float]], used: np.ndarray | None = None) -> np.ndarray:
     """Intercept and coefficients, one line per (reg, enp) of ``settings``.
 
+    ``used`` may name the features of each fit, one line of booleans per fit;
+    the coefficients of the others stay 0.
+
     ``rows`` come from :func:`design`; cache them, since every step reads them
     once.  A step that makes a fit worse is halved until it doesn't.
     """
@@ -119,6 +133,10 @@ def fit_paths(rows: DataFrame, settings: list[tuple[float, float]]) -> np.ndarra
     penalised = np.arange(d) > 0
     l1, l2 = (reg * enp)[:, None] * penalised, (reg * (1 - enp))[:, None] * penalised
 
+    if used is not None:
+        l1[:, 1:][~used] = UNUSED
+    smooth = ((l1 == 0) | (l1 == UNUSED)).all(1)
+
     held = np.zeros((len(settings), d))
     trial = held.copy()
     value = np.full(len(settings), np.inf)
@@ -133,9 +151,12 @@ def fit_paths(rows: DataFrame, settings: list[tuple[float, float]]) -> np.ndarra
         held[done], value[done], gradient[done], curvature[done] = t[better], loss[better], g[better], h[better]
         worse = open_fits[~better]
         trial[worse] = (trial[worse] + held[worse]) / 2
-        trial[done] = _step(held[done], gradient[done], curvature[done], l1[done], l2[done])
+        for solve, fits in ((_smooth_steps, done[smooth[done]]), (_step, done[~smooth[done]])):
+            if len(fits):
+                trial[fits] = solve(held[fits], gradient[fits], curvature[fits], l1[fits], l2[fits])
         moved = np.abs(trial[open_fits] - held[open_fits]).max(1) > TOLERANCE * (1 + np.abs(held[open_fits]).max(1))
-        open_fits = open_fits[moved]
+        # Classes that the features tell apart without fail have no finite fit, and a loss near 0 soon.
+        open_fits = open_fits[moved & (value[open_fits] > 1e-9)]
         if not len(open_fits):
             break
     return held

@@ -28,7 +28,7 @@ from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression, Rando
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.features import fit_stages
+from quarry.operators.features import ZScoreScaler, assemble, fit_stages
 from quarry.operators.linear_paths import Moments, fold_moments, path_errors
 from quarry.operators.logistic_paths import design, fit_paths, losses
 from quarry.operators.metrics import classification_metrics, regression_metrics
@@ -410,6 +410,32 @@ def compare_feature_sets(
     return spark.createDataFrame(rows, f"feature_set string, mean_{metric} double, rank int").orderBy("rank")
 
 
+def compare_logistic_feature_sets(
+    df: DataFrame, feature_sets: Mapping[str, Sequence[str]], label: str = "label", k: int = 5, seed: int = 11
+) -> DataFrame:
+    """``feature_set``, its number of ``features`` and its held-out ``log_loss`` over stratified folds, best first.
+
+    Each set of columns feeds an unpenalised logistic model.  All sets are
+    fitted in the same Newton steps, with coefficients of 0 for the columns
+    that a set lacks, so the number of passes doesn't grow with the sets.
+    """
+    columns = list(dict.fromkeys(c for members in feature_sets.values() for c in members))
+    used = np.array([[c in members for c in columns] for members in feature_sets.values()])
+    folds = _Folds(df, k, seed, [label])
+    found = []
+    try:
+        for i in range(k):
+            scaled = fit_stages([ZScoreScaler(columns, ddof=0), assemble(columns, "features")], folds.train(i))
+            train = design(scaled.transform(folds.train(i)), "features", label).persist(StorageLevel.MEMORY_AND_DISK)
+            fitted = fit_paths(train, [(0.0, 0.0)] * len(used), used)
+            train.unpersist()
+            found.append(losses(design(scaled.transform(folds.test(i)), "features", label), fitted))
+    finally:
+        folds.close()
+    rows = [(name, len(members), float(loss)) for (name, members), loss in zip(feature_sets.items(), np.mean(found, axis=0))]
+    return df.sparkSession.createDataFrame(rows, "feature_set string, features int, log_loss double").orderBy("log_loss", "feature_set")
+
+
 def leaderboard(
     spark: SparkSession, test: DataFrame, models: Mapping[str, PipelineModel], label: str = "label",
     metrics: Sequence[str] = ("rmse", "mse", "mae"), sort_by: str | None = None,

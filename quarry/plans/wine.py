@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 from functools import reduce
-from itertools import combinations
+from itertools import combinations, combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from quarry.operators.distributions import scatter_bins
 from quarry.operators.features import ZScoreScaler, assemble, fit_stages, pairwise_features
-from quarry.operators.metrics import classification_metrics
+from quarry.operators.metrics import classification_metrics, regression_metrics
 from quarry.operators.models import (
     coefficient_table,
     elastic_net_params,
@@ -36,8 +36,9 @@ from quarry.operators.models import (
     tree_regressor,
 )
 from quarry.operators.sampling import stratified_split
-from quarry.operators.selection import compare_feature_sets, grid_search, leaderboard, param_grid
+from quarry.operators.selection import GridResult, compare_feature_sets, compare_logistic_feature_sets, grid_search, leaderboard, param_grid
 from quarry.operators.summaries import column_moments
+from quarry.session import scratch_path
 from quarry.sources.files import read_csv
 from quarry.sources.tables import table_path
 
@@ -66,10 +67,8 @@ CLASS_FOREST_FEATURES = [1, 2, 3, 4]
 FOREST_DEPTHS = [3, 4, 6, 13, 15]
 FOREST_LEAVES = [3, 5, 10, 50]
 FOREST_TREES = 100
-# The colour forest searches a coarser depth and leaf grid: 100-tree forests
-# make every grid point costly.
-CLASS_FOREST_DEPTHS = [3, 6, 13]
-CLASS_FOREST_LEAVES = [5, 50]
+# Split points that a forest tries for each measure.
+FOREST_BINS = 256
 
 
 def read_wines(spark: SparkSession, red: str, white: str, fmt: str = "parquet", sep: str = ";") -> DataFrame:
@@ -260,10 +259,10 @@ def wine_alcohol_elastic_net_cv(spark: SparkSession, root: str, parallelism: int
     return _grid_table(result, {"best_test_rmse": float(test_rmse)})
 
 
-def _colour_search(spark, root, grid, make, parallelism, compact=True, penalty=None):
+def _colour_search(spark, root, grid, make, parallelism, penalty=None):
     train, test = train_test(spark, root, 42)
     result = grid_search(train, colour_stages(), make, grid, k=5, seed=7, metric="log_loss",
-                         label="type", strata=["type"], parallelism=parallelism, compact=compact, penalty=penalty)
+                         label="type", strata=["type"], parallelism=parallelism, penalty=penalty)
     m = classification_metrics(result.model.transform(test), "type").first()
     return _grid_table(result, {"best_test_log_loss": float(m["log_loss"]), "best_test_accuracy": float(m["accuracy"])})
 
@@ -316,15 +315,46 @@ def wine_type_tree(spark: SparkSession, root: str, parallelism: int = 8) -> Data
     )
 
 
+COLOUR_FOREST_GRID = param_grid(features=CLASS_FOREST_FEATURES, maxDepth=FOREST_DEPTHS, minInstancesPerNode=FOREST_LEAVES)
+
+
+def colour_forest(p: dict, info: dict):
+    """A forest of 100 trees for one grid point."""
+    return forest_classifier(FOREST_TREES, int(p["maxDepth"]), int(p["minInstancesPerNode"]), str(int(p["features"])), label="type")
+
+
 def wine_type_forest(spark: SparkSession, root: str, parallelism: int = 8) -> DataFrame:
     """Random forest for colour over features per split, depth and leaf size."""
-    grid = param_grid(features=CLASS_FOREST_FEATURES, maxDepth=CLASS_FOREST_DEPTHS, minInstancesPerNode=CLASS_FOREST_LEAVES)
-    return _colour_search(
-        spark, root, grid,
-        lambda p, info: forest_classifier(FOREST_TREES, int(p["maxDepth"]), int(p["minInstancesPerNode"]),
-                                          str(int(p["features"])), label="type"),
-        parallelism, compact=False,
-    )
+    return _colour_search(spark, root, COLOUR_FOREST_GRID, colour_forest, parallelism)
+
+
+def alcohol_forest(p: dict, info: dict):
+    """A forest of 100 trees for one grid point."""
+    forest = forest_regressor(FOREST_TREES, int(p["maxDepth"]), int(p["minInstancesPerNode"]), str(int(p["features"])), label="alcohol")
+    return forest.setMaxBins(FOREST_BINS)
+
+
+def tuned_alcohol_forest(train: DataFrame, parallelism: int = 8) -> GridResult:
+    """All 100 forest settings for alcohol by 5-fold mean squared error, and the best one fitted to all of ``train``."""
+    grid = param_grid(features=FOREST_FEATURES, maxDepth=FOREST_DEPTHS, minInstancesPerNode=FOREST_LEAVES)
+    features = [assemble([*REGRESSORS, "type"], "features")]  # trees need no scaling
+    return grid_search(train, features, alcohol_forest, grid, k=5, seed=10, metric="mse", label="alcohol", parallelism=parallelism)
+
+
+def wine_alcohol_forest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Forest settings for alcohol, ranked by cross-validated error.
+
+    The best forest stays in the folder ``out``, as ``model``, beside a table
+    ``test_errors`` with its errors on the held-out split.
+    """
+    train, test = train_test(spark, root)
+    result = tuned_alcohol_forest(train)
+    out = out or scratch_path(spark, "alcohol_forest")
+    result.model.write().save(f"{out}/model")
+    regression_metrics(result.model.transform(test), "alcohol").write.parquet(f"{out}/test_errors")
+    settings = {"features": "features_per_split", "maxDepth": "max_depth", "minInstancesPerNode": "min_leaf"}
+    ranked = result.table.select(*[F.col(c).cast("int").alias(name) for c, name in settings.items()], F.col("mean_mse").alias("cv_mse"))
+    return ranked.orderBy("cv_mse", *settings.values())
 
 
 def feature_terms() -> dict[str, dict[str, tuple[str, str]]]:
@@ -346,12 +376,31 @@ def wine_feature_set_comparison(spark: SparkSession, root: str, parallelism: int
                                 metric="mse", label="alcohol", parallelism=parallelism)
 
 
-# Compact grids used inside the six-model studies, which tune every model.
+# Measures whose products, or products and squares, join them in a set of features for the colour.
+PRODUCT_MEASURES = ["residual_sugar", "alcohol", "density", "pH"]
+SQUARE_MEASURES = ["residual_sugar", "density", "pH", "fixed_acidity", "volatile_acidity", "citric_acid"]
+
+
+def wine_type_feature_set_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Rank four sets of features for colour by the cross-validated log-loss of unpenalised logistic models."""
+    train, _ = train_test(spark, root)
+    products = {f"{a}_x_{b}": (a, b) for a, b in combinations(PRODUCT_MEASURES, 2)}
+    squares = {f"{a}_x_{b}": (a, b) for a, b in combinations_with_replacement(SQUARE_MEASURES, 2)}
+    # The same product has one name in both sets, whichever factor comes first.
+    named = {frozenset(pair): name for name, pair in (squares | products).items()}
+    sets = {
+        "all": COLUMNS,
+        "pairwise": PRODUCT_MEASURES + [named[frozenset(pair)] for pair in products.values()],
+        "squared": SQUARE_MEASURES + [named[frozenset(pair)] for pair in squares.values()],
+        "salts": ["chlorides", "free_sulfur_dioxide", "total_sulfur_dioxide"],
+    }
+    terms = {name: F.col(min(pair)) * F.col(max(pair)) for pair, name in named.items()}
+    return compare_logistic_feature_sets(train.withColumns(terms), sets, "type", seed=7)
+
+
+# Compact penalty grids of the six-model study of alcohol, which tunes every model.
 STUDY_ALPHAS = 12
 STUDY_EN_RATIOS = [0.1, 0.5, 0.9, 1.0]
-STUDY_TREE_DEPTHS = [2, 4, 6, 8, 10, 12, 14]
-STUDY_LEAVES = [5, 50]
-STUDY_FOREST = {"features": [2, 4], "maxDepth": [6, 13], "minInstancesPerNode": [5]}
 
 
 def wine_alcohol_regression_study(spark: SparkSession, root: str, parallelism: int = 8) -> DataFrame:
@@ -362,9 +411,8 @@ def wine_alcohol_regression_study(spark: SparkSession, root: str, parallelism: i
     st = alcohol_stages()
     lab = "alcohol"
 
-    def tune(grid, make, compact=True):
-        return grid_search(train, st, make, grid, k=5, seed=10, metric="mse", label=lab, parallelism=parallelism,
-                           compact=compact).model
+    def tune(grid, make):
+        return grid_search(train, st, make, grid, k=5, seed=10, metric="mse", label=lab, parallelism=parallelism).model
 
     lasso_grid = [{"alpha": a} for a in alcohol_alpha_path(train, 1.0, STUDY_ALPHAS)]
     en_grid = [{"alpha": a, "l1_ratio": r} for r in STUDY_EN_RATIOS for a in alcohol_alpha_path(train, r, STUDY_ALPHAS)]
@@ -374,11 +422,9 @@ def wine_alcohol_regression_study(spark: SparkSession, root: str, parallelism: i
         "ridge": tune([{"alpha": a} for a in RIDGE_ALPHAS],
                       lambda p, i: linear_model(*ridge_params(p["alpha"], i["n"], i["label_sd"]), label=lab)),
         "elastic_net": tune(en_grid, lambda p, i: linear_model(*elastic_net_params(p["alpha"], p["l1_ratio"], i["label_sd"]), label=lab)),
-        "tree": tune(param_grid(maxDepth=STUDY_TREE_DEPTHS, minInstancesPerNode=STUDY_LEAVES),
+        "tree": tune(param_grid(maxDepth=TREE_DEPTHS, minInstancesPerNode=TREE_LEAVES),
                      lambda p, i: tree_regressor(int(p["maxDepth"]), int(p["minInstancesPerNode"]), label=lab)),
-        "forest": tune(param_grid(**STUDY_FOREST),
-                       lambda p, i: forest_regressor(FOREST_TREES, int(p["maxDepth"]), int(p["minInstancesPerNode"]),
-                                                     str(int(p["features"])), label=lab), compact=False),
+        "forest": tuned_alcohol_forest(train, parallelism).model,
     }
     return leaderboard(spark, test, models, lab)
 
@@ -391,19 +437,17 @@ def wine_type_classification_study(spark: SparkSession, root: str, parallelism:
     st = colour_stages()
     lab = "type"
 
-    def tune(grid, make, compact=True, penalty=None):
+    def tune(grid, make, penalty=None):
         return grid_search(train, st, make, grid, k=5, seed=7, metric="log_loss", label=lab, strata=[lab],
-                           parallelism=parallelism, compact=compact, penalty=penalty).model
+                           parallelism=parallelism, penalty=penalty).model
 
     models = {
         "logistic": fit_stages([*st, logistic_model(label=lab)], train),
         "logistic_l1": tune(colour_grid([1.0]), colour_logistic, penalty=colour_penalty),
         "logistic_l2": tune(colour_grid([0.0]), colour_logistic, penalty=colour_penalty),
         "logistic_elastic_net": tune(colour_grid(LOGISTIC_EN_RATIOS), colour_logistic, penalty=colour_penalty),
-        "tree": tune(param_grid(maxDepth=[2, 3, 4, 5, 6, 7, 8, 9], minInstancesPerNode=STUDY_LEAVES),
+        "tree": tune(param_grid(maxDepth=CLASS_TREE_DEPTHS, minInstancesPerNode=TREE_LEAVES),
                      lambda p, i: tree_classifier(int(p["maxDepth"]), int(p["minInstancesPerNode"]), label=lab)),
-        "forest": tune(param_grid(**STUDY_FOREST),
-                       lambda p, i: forest_classifier(FOREST_TREES, int(p["maxDepth"]), int(p["minInstancesPerNode"]),
-                                                      str(int(p["features"])), label=lab), compact=False),
+        "forest": tune(COLOUR_FOREST_GRID, colour_forest),
     }
     return leaderboard(spark, test, models, lab, metrics=("log_loss", "accuracy"))

@@ -180,3 +180,36 @@ def test_backtest_covers_later_readings(spark):
     assert all(abs(r["bias"]) <= r["mae"] + 1e-9 and r["mae"] <= r["rmse"] + 1e-9 for r in got)
     guess = later.select(F.stddev_pop(power.LABEL)).first()[0]
     assert sum(r["n"] * r["rmse"] ** 2 for r in got) / sum(r["n"] for r in got) < guess**2
+
+
+def test_feature_sets_for_colour_score_like_separate_fits(spark):
+    from quarry.operators.features import ZScoreScaler, assemble
+    from quarry.operators.models import logistic_model
+    from quarry.operators.selection import cross_validate
+
+    found = {r.feature_set: r for r in wine.wine_type_feature_set_comparison(spark, SF).collect()}
+    assert {name: r.features for name, r in found.items()} == {"all": 12, "pairwise": 10, "squared": 27, "salts": 3}
+    train, _ = wine.train_test(spark, SF)
+    salts = ["chlorides", "free_sulfur_dioxide", "total_sulfur_dioxide"]
+    alone = cross_validate(
+        train, [ZScoreScaler(salts, ddof=0), assemble(salts, "features")], logistic_model(label="type"), seed=7, metric="log_loss", label="type", strata=["type"]
+    )
+    # Folds are drawn from whole rows, which have more columns when the products are there.
+    assert found["salts"].log_loss == pytest.approx(alone.agg({"log_loss": "avg"}).first()[0], rel=0.15)
+    assert found["all"].log_loss < found["salts"].log_loss
+
+
+def test_unused_features_leave_a_fit_alone(spark):
+    import numpy as np
+
+    from quarry.operators.logistic_paths import fit_paths
+
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(400, 3))
+    y = (x[:, 0] - x[:, 1] + rng.logistic(size=400) > 0).astype(float)
+    both = spark.createDataFrame([([1.0, *map(float, r)], float(v)) for r, v in zip(x, y)], "x array<double>, y double")
+    part = both.selectExpr("array(x[0], x[1], x[3]) AS x", "y")
+    used = np.array([[True, False, True], [True, True, True]])
+    got, alone = fit_paths(both, [(0.0, 0.0), (0.01, 1.0)], used), fit_paths(part, [(0.0, 0.0)])
+    assert got[0, 2] == 0 and got[0, [0, 1, 3]] == pytest.approx(alone[0], abs=1e-6)
+    assert got[1] == pytest.approx(fit_paths(both, [(0.01, 1.0)])[0], abs=1e-6)
