@@ -92,8 +92,8 @@ def train_toxicity(
     shards = max(1, round(share * n / SHARD_ROWS))
     parts = (
         texts.join(F.broadcast(chosen), "id")  # at most about max_rows pairs of numbers
-        .repartition(shards)
-        .sortWithinPartitions("id", "text")  # the model depends on the order of its rows
+        .repartition(shards, "id")
+        .sortWithinPartitions("id", "text")  # a model depends on its rows and their order
         .mapInPandas(_train_shard, "slot int, weight double")
         .groupBy("slot")
         .agg(F.sum("weight").alias("weight"))

@@ -14,6 +14,7 @@ from quarry.llm.components import connected_components
 from quarry.llm.decontamination import benchmark_hits, contamination_report
 from quarry.llm.near_duplicates import SIMILARITY, alignment, labelled_shingles, near_duplicate_classes, shingle_bitmap
 from quarry.llm.pieces import MARK, Vocabulary, decode_pieces, encode_pieces
+from quarry.llm import toxicity
 from quarry.llm.toxicity import toxicity_score, train_toxicity
 from quarry.llm.words import Words
 
@@ -153,6 +154,15 @@ def test_toxicity_on_held_out_texts(spark):
     assert not train_toxicity(docs, known.limit(0)).any()
 
 
+def test_toxicity_weights_do_not_follow_the_files(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SHARD_ROWS", 40)
+    rng = random.Random(5)
+    docs = documents(spark, [" ".join(rng.choices("abcdefgh", k=20)) for _ in range(200)])
+    known = docs.select("doc_id", F.col("text").startswith("a").cast("int").alias("toxic"))
+    few, many = (train_toxicity(docs.repartition(n), known.repartition(n)) for n in (3, 7))
+    assert few.any() and np.allclose(few, many, atol=1e-12)
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     return Vocabulary.load()
