@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -93,6 +94,49 @@ def test_long_passages_go_from_few_pages_of_a_large_site(spark):
     assert texts == Counter([*(page.removesuffix(f"\n{passage}") for page in pages), *edited])
 
 
+def test_quotations_stay_and_shared_passages_go(spark):
+    # Texts made up for the test: a quotation stands on 3 of 5,000 pages, and a passage on 50 of them.
+    quotation = "as somebody once wrote, this line is worth quoting in full whenever the talk turns to lines worth quoting"
+    passage = " ".join(f"term{i}" for i in range(55))
+    own = [f"page {i} tells a story\nof its own, number {i}, which is longer than all that it quotes from others {'and on ' * 60}" for i in range(5000)]
+    pages = [text + f"\n{quotation}" * (i % 2000 == 7) + f"\n {passage}\t" * (i % 100 == 3) for i, text in enumerate(own)]
+    texts = Counter(r.text for r in drop_boilerplate(documents(spark, pages, "a")).collect())
+    assert texts == Counter(page.removesuffix(f"\n {passage}\t") for page in pages)
+
+
+def plain_boilerplate(rows):
+    """Texts without boilerplate, for rows of (host, text)."""
+    pages, bare = {}, lambda line: line.strip(" \t\x0b\x0c\r")
+    for host, text in rows:
+        if host is not None and text is not None:
+            pages.setdefault(host, set()).add(text)
+
+    def frequent(host, texts):
+        counts = Counter(line for text in texts for line in {bare(x) for x in text.split("\n")} - {""})
+        return {x for x, n in counts.items() if n >= 3 and n > len(pages[host]) * max(0.001, 0.05 / len(x))}
+
+    gone = {}
+    for host, texts in pages.items():
+        first = frequent(host, texts)
+        mostly_own = [t for t in texts if 2 * sum(map(len, {bare(x) for x in t.split("\n")} & first)) < len(t)]
+        gone[host] = first & frequent(host, mostly_own)
+    return [text if text is None or host is None else "\n".join(x for x in text.split("\n") if bare(x) not in gone[host]) for host, text in rows]
+
+
+def test_boilerplate_matches_plain_python(spark):
+    draw = random.Random(3)
+    shared = ["menu", "© all rights", " home\t", "a longer line that some pages have in common", "", "  "]
+    rows = []
+    for i in range(600):
+        lines = draw.choices(shared, weights=[9, 3, 3, 1, 3, 1], k=draw.randrange(4)) + [f"own words of {draw.randrange(400)} " * draw.randrange(6)]
+        draw.shuffle(lines)
+        rows.append((draw.choice(["a", "a", "b", "tiny", None]), "\n".join(lines)))
+    rows += [("tiny", None), ("alone", "menu"), ("a", "")]
+    docs = spark.createDataFrame([(i, text, "en", host, "x", 7) for i, (host, text) in enumerate(rows)], SCHEMA)
+    got = {r.doc_id: r.text for r in drop_boilerplate(docs).collect()}
+    assert [got[i] for i in range(len(rows))] == plain_boilerplate(rows)
+
+
 def test_each_notice_is_found_wherever_it_stands(spark):
     # Filler words made up so that no template holds them.
     cases = [(name, before) for name in NOTICES for before in range(0, 40, 3)]
