@@ -9,6 +9,7 @@ short list of weights that every task can hold.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -62,9 +63,16 @@ class FtrlProximal:
         self.n[slots] = n + gradient**2
 
 
-def _train_shard(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    rows = [(_distinct(feature_slots(text)), label) for b in batches for text, label in zip(b["text"], b["label"], strict=True)]
-    if rows:
+def _examples(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, np.ndarray, int]]:
+    for b in batches:
+        for shard, text, label in zip(b["shard"], b["text"], b["label"], strict=True):
+            yield shard, _distinct(feature_slots(text)), label
+
+
+def _train_shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The weights of each shard's model; the rows of a shard follow each other."""
+    for _, examples in groupby(_examples(batches), key=lambda example: example[0]):
+        rows = [(slots, label) for _, slots, label in examples]
         model = FtrlProximal(len(rows))
         order = np.random.default_rng(0)
         for _ in range(EPOCHS):
@@ -92,9 +100,10 @@ def train_toxicity(
     shards = max(1, round(share * n / SHARD_ROWS))
     parts = (
         texts.join(F.broadcast(chosen), "id")  # at most about max_rows pairs of numbers
-        .repartition(shards, "id")
-        .sortWithinPartitions("id", "text")  # a model depends on its rows and their order
-        .mapInPandas(_train_shard, "slot int, weight double")
+        .withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)))
+        .repartition(shards, "shard")
+        .sortWithinPartitions("shard", "id", "text")  # a model depends on its rows and their order
+        .mapInPandas(_train_shards, "slot int, weight double")
         .groupBy("slot")
         .agg(F.sum("weight").alias("weight"))
         .collect()  # at most one row per slot
