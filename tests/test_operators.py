@@ -348,3 +348,54 @@ def test_table_edits_leave_unknown_values_alone(spark):
         assert catalog.list_tables(spark, db).count() == 0
     finally:
         catalog.drop_database(spark, db)
+
+
+def test_edits_of_a_partitioned_table_rewrite_only_partitions_with_edited_rows(spark):
+    db = "edits_" + uuid.uuid4().hex[:8]
+    catalog.create_database(spark, db, spark.conf.get("spark.checkpoint.dir") + "/" + db)
+    loans = f"{db}.loans"
+
+    def files(year):
+        return {r[0] for r in spark.table(loans).where(F.col("year").eqNullSafe(year)).select(F.input_file_name()).collect()}
+
+    def rows():
+        return {tuple(r) for r in spark.table(loans).collect()}
+
+    try:
+        spark.sql(f"CREATE TABLE {loans} (id BIGINT, days INT, branch STRING, year INT) USING parquet PARTITIONED BY (branch, year)")
+        data = [(1, 5, "it's", 2020), (2, None, "it's", 2021), (3, 9, None, 2022), (4, 7, "b", None), (6, 8, None, 2022), (5, 40, "b", None)]
+        catalog.insert_rows(spark, loans, spark.createDataFrame(data, "id long, days int, branch string, year int"))
+        kept = {y: files(y) for y in (2020, 2021, 2022, None)}
+        catalog.update_where(spark, loans, {"days": 30}, F.col("days") > 30)
+        assert rows() == {*data[:5], (5, 30, "b", None)}
+        assert {y: files(y) == kept[y] for y in kept} == {2020: True, 2021: True, 2022: True, None: False}
+        # A row that moves joins the rows of its new partition.
+        catalog.update_where(spark, loans, {"branch": "it's", "year": 2020}, F.col("id") == 3)
+        assert rows() == {*data[:2], (3, 9, "it's", 2020), *data[3:5], (5, 30, "b", None)}
+        assert files(2021) == kept[2021]
+        catalog.delete_where(spark, loans, F.col("days").isin(7, 8, 30))
+        assert rows() == {*data[:2], (3, 9, "it's", 2020)}
+        kept[2021] = files(2021)
+        catalog.delete_where(spark, loans, F.col("days") < 10)
+        assert rows() == {data[1]} and files(2021) == kept[2021]
+        catalog.delete_where(spark, loans, F.col("id") == 99)
+        assert rows() == {data[1]}
+        columns = spark.catalog.listColumns(loans)
+        assert [c.name for c in columns if c.isPartition] == ["branch", "year"]
+        assert catalog.list_tables(spark, db).count() == 1
+    finally:
+        catalog.drop_database(spark, db)
+
+
+def test_edited_table_keeps_its_location(spark):
+    db = "edits_" + uuid.uuid4().hex[:8]
+    root = spark.conf.get("spark.checkpoint.dir") + "/" + db
+    catalog.create_database(spark, db, root)
+    try:
+        catalog.create_table(spark, f"{db}.t", "a BIGINT", root + "/elsewhere")
+        catalog.insert_rows(spark, f"{db}.t", spark.range(5).withColumnRenamed("id", "a"))
+        catalog.delete_where(spark, f"{db}.t", F.col("a") > 2)
+        catalog.update_where(spark, f"{db}.t", {"a": F.col("a") + 10}, F.col("a") > 0)
+        assert sorted(r["a"] for r in spark.read.parquet(root + "/elsewhere").collect()) == [0, 11, 12]
+    finally:
+        catalog.drop_database(spark, db)
