@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.models import linear_model
 from quarry.operators.selection import grid_search, param_grid
-from quarry.plans import air, power
+from quarry.plans import air, power, stations
 from quarry.session import path_exists
 from quarry.streaming.scoring import score
 from quarry.streaming.sources import drop_csv
@@ -108,3 +108,39 @@ def test_copies_are_rows_that_are_equal_in_every_column(spark):
     (found,) = air.air_daily_stream_means(spark, SMALL, source=source, out=out).collect()
     assert (found.device, str(found.day), found.readings, found.mean_CO, found.mean_NO2) == ("a", "2023-05-04", 5, 1.5, 7.0)
     assert air.air_daily_stream_means(spark, SMALL, source=_folder()).count() == 0
+
+
+def _in_order_of_arrival(table, folder, files, start=0):
+    """Write ``table`` as so many Parquet files, each later in arrival than the one before it."""
+    rows = table.orderBy("received_at").collect()
+    for i in range(files):
+        part = rows[len(rows) * i // files : len(rows) * (i + 1) // files]
+        table.sparkSession.createDataFrame(part, air.AIR_SCHEMA).coalesce(1).write.parquet(f"{folder}/{start + i:03d}")
+
+
+def test_hub_comparison_goes_on_after_a_stop(spark):
+    watched, out = _folder(), _folder()
+    table = air.readings(spark, ODD)
+    middle = table.selectExpr("percentile_approx(received_at, 0.5)").first()[0]
+    _in_order_of_arrival(table.where(F.col("received_at") <= middle), watched, 2)
+    first = _rows(stations.air_stream_hub_comparison(spark, ODD, f"{watched}/*", out))
+    assert first
+    _in_order_of_arrival(table.where(F.col("received_at") > middle), watched, 2, start=2)
+    stations.air_stream_hub_comparison(spark, ODD, f"{watched}/*", out)
+    assert_matches_sql(stations.air_stream_hub_comparison(spark, ODD, f"{watched}/*", out), ODD, stations.STREAM_HUB_COMPARISON_SQL)
+
+
+def test_hub_comparison_forgets_old_hours(spark):
+    watched = _folder()
+    # Made-up readings: on every day the hub and 20 stations report once, at noon.
+    days = spark.range(6).selectExpr("date_add(date'2024-03-01', cast(id * 3 as int)) AS d")
+    sent = days.crossJoin(spark.range(21)).selectExpr(
+        "id AS reading_id", f"if(id = 0, '{stations.HUB}', concat('S', id)) AS device", "date_format(d, 'dd/MM/yyyy') AS Date",
+        "'12.00.00' AS Time", "100 + id AS NO2_GT", "timestamp(d) + INTERVAL 13 HOURS AS received_at",
+    )
+    full = sent.select(*[(F.col(f.name) if f.name in sent.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in air.AIR_SCHEMA])
+    _in_order_of_arrival(full, watched, 6)
+    query = stations.match_hub_hours(stations.file_stream(spark, f"{watched}/*", air.AIR_SCHEMA, max_files_per_trigger=1), _folder())
+    held = [sum(op["numRowsTotal"] for op in p["stateOperators"]) for p in query.recentProgress]
+    one_day = 20 + 20 + stations.SLOTS  # readings known, readings to match, hub sums
+    assert held[0] > 5 * stations.SLOTS and held[-1] <= one_day, held
