@@ -16,7 +16,7 @@ from quarry.sources.tables import table_glob
 from quarry.streaming.scoring import stream_join
 from quarry.streaming.sinks import to_folder
 from quarry.streaming.sources import BATCH_BYTES, file_stream
-from quarry.streaming.totals import batch_tables, row_digest, state_on_disk
+from quarry.streaming.totals import batch_tables, row_digest
 
 HUB = "AQ-HUB-0001"
 
@@ -50,7 +50,8 @@ def match_hub_hours(arriving: DataFrame, out: str) -> StreamingQuery:
 
     The hub reports far more often than the stations, so each micro-batch of
     its branch is summed by hour before the join.  A reading meets one sum
-    for every batch that had hub values of its hour.
+    for every batch that had hub values of its hour.  State holds about a day
+    of readings, few enough for the executors' memory.
     """
     spark = arriving.sparkSession
     hub = punctual_no2(arriving.where(F.col("device") == HUB)).select("hour", "NO2_GT")
@@ -60,8 +61,7 @@ def match_hub_hours(arriving: DataFrame, out: str) -> StreamingQuery:
         "reading", "reading_id", "device", "hour", F.col("NO2_GT").alias("no2"), F.pmod(F.xxhash64("reading"), F.lit(SLOTS)).alias("slot")
     )
     in_all_slots = sums.withColumn("slot", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(SLOTS - 1).cast("bigint"))))
-    with state_on_disk(spark):
-        return to_folder(stream_join(stations, in_all_slots, ["hour", "slot"]).drop("slot"), f"{out}/matches", f"{out}/checkpoint")
+    return to_folder(stream_join(stations, in_all_slots, ["hour", "slot"]).drop("slot"), f"{out}/matches", f"{out}/checkpoint")
 
 
 def air_stream_hub_comparison(spark: SparkSession, root: str, source: str | None = None, out: str | None = None) -> DataFrame:

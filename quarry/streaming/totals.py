@@ -66,9 +66,7 @@ def batch_tables(stream: DataFrame, summarise: Callable[[DataFrame], DataFrame],
             publish(batch.sparkSession, staged, target)
 
     add_table(spark.createDataFrame([], stream.schema), -1)  # there is a table even if nothing ever arrives
-    with state_on_disk(spark):
-        query = stream.writeStream.foreachBatch(add_table).option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start()
-    query.awaitTermination()
+    stream.writeStream.foreachBatch(add_table).option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start().awaitTermination()
     return tables
 
 
@@ -80,6 +78,7 @@ def running_means(stream: DataFrame, keys: Sequence[str], means: Mapping[str, st
     Called again with the same ``out``, the job goes on where it stopped.
     """
     sums = [f(column).alias(f"{part}_{i}") for i, column in enumerate(means.values()) for part, f in (("sum", F.sum), ("n", F.count))]
-    tables = batch_tables(stream, lambda batch: batch.groupBy(*map(qcol, keys)).agg(F.count("*").alias("rows"), *sums), out)
+    with state_on_disk(stream.sparkSession):
+        tables = batch_tables(stream, lambda batch: batch.groupBy(*map(qcol, keys)).agg(F.count("*").alias("rows"), *sums), out)
     each = [F.try_divide(F.sum(f"sum_{i}"), F.sum(f"n_{i}")).alias(name) for i, name in enumerate(means)]
     return stream.sparkSession.read.parquet(tables).groupBy(*map(qcol, keys)).agg(F.sum("rows").alias(count), *each)
