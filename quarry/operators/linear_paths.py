@@ -137,6 +137,20 @@ def solve(
     return float(ybar - xbar @ w), w
 
 
+def least_squares(m: Moments) -> tuple[float, np.ndarray]:
+    """Intercept and coefficients of the fit without a penalty.
+
+    A feature that never varies gets 0; among dependent features the smallest
+    coefficients on the scale of standard deviations are taken.
+    """
+    mean = m.sx / m.n
+    covariance = m.sxx / m.n - np.outer(mean, mean)
+    sd = np.sqrt(np.maximum(np.diag(covariance), 0))
+    scale = np.where(sd > 1e-9 * np.maximum(np.abs(mean), 1e-300), sd, np.inf)
+    w = np.linalg.lstsq(covariance / np.outer(scale, scale), (m.sxy / m.n - mean * m.sy / m.n) / scale, rcond=1e-11)[0] / scale
+    return m.sy / m.n - w @ mean, w
+
+
 def _polish(cov, c, w, live, l1: float, l2: float):
     """Exact solution for the active set and signs of ``w``, or None when the
     optimality conditions do not hold for it."""

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import qcol, require_columns
@@ -55,9 +55,67 @@ def join_aggregates(
     return out
 
 
-def multi_key_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner join on a composite key."""
-    return inner_join(left, right, keys)
+#: ``spread_join`` deals the rows of a key to so many tasks at most.
+SPREAD = 64
+#: A sketch of so many counters finds every key that holds over 1 in 1,000 rows.
+KEY_COUNTERS = 10_000
+
+
+def frequent_keys(df: DataFrame, keys: Sequence[str], share: float) -> list[int]:
+    """Hashes (``xxhash64``) of all key combinations that hold more than ``share`` of the rows, from one pass.
+
+    Rare keys whose count the sketch overstates may come along; there are
+    never more than ``2 / share``.
+    """
+    hashed = df.select(F.xxhash64(*[qcol(k) for k in keys]).alias("key"))
+    most = int(2 / share)
+    found = hashed.agg(F.expr(f"approx_top_k(key, {most}, {max(KEY_COUNTERS, most)})").alias("top"), F.count("*").alias("n")).first()
+    return [t["item"] for t in found["top"] or [] if t["count"] > share * found["n"]]
+
+
+def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", share: float = 0.01) -> DataFrame:
+    """Join whose ``left`` side has keys with a large part of all rows.
+
+    The rows of a key with over ``share`` of the left side are dealt to many
+    tasks by a hash of the whole row, and its few rows on the right are copied
+    to each of them.  Other keys are joined as usual.  The result is that of
+    the plain join; ``how`` may be ``inner``, ``left``, ``left_semi`` or
+    ``left_anti``.  Rows that are equal in every column stay together.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"cannot spread a {how!r} join")
+    hot = frequent_keys(left, keys, share)
+    if not hot:
+        return left.join(right, list(keys), how)
+    # Hashes depend on the type, so both sides take the left one's.
+    is_hot = F.xxhash64(*[qcol(k).try_cast(left.schema[k].dataType) for k in keys]).isin(hot)
+    dealt = left.withColumn("_part", F.when(is_hot, F.pmod(F.xxhash64(*[qcol(c) for c in left.columns], F.lit(1)), F.lit(SPREAD))).otherwise(0).cast("int"))
+    copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(SPREAD - 1))).otherwise(F.array(F.lit(0)))
+    return dealt.join(right.withColumn("_part", F.explode(copies)), [*keys, "_part"], how).drop("_part")
+
+
+def latest_known(rows: DataFrame, known: DataFrame, key: str, at: str, value: str, output: str) -> DataFrame:
+    """``rows`` with the newest ``value`` that ``known`` has for the same ``key`` at or before the row's time ``at``.
+
+    ``known`` has columns ``key``, ``at`` and ``value`` and one row per key and
+    time; ``output`` is NULL where it has nothing so early.  Values travel
+    within a day first.  What a day leaves behind reaches later days through
+    one row per key and day, so that a busy key is spread over many tasks.
+    """
+    day = F.to_date("_at")
+    asked = rows.select(qcol(key).alias("_key"), qcol(at).alias("_at"), F.struct(*[qcol(c) for c in rows.columns]).alias("_row"))
+    told = known.where(qcol(value).isNotNull()).select(qcol(key).alias("_key"), qcol(at).alias("_at"), qcol(value).alias("_value"))
+    events = asked.unionByName(told, allowMissingColumns=True).withColumn("_day", day)
+    so_far = Window.partitionBy("_key", "_day").orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    today = events.withColumn("_today", F.last("_value", ignorenulls=True).over(so_far)).where("_row IS NOT NULL")
+
+    last_of_day = told.groupBy("_key", day.alias("_day")).agg(F.max_by("_value", "_at").alias("_value"))
+    days = last_of_day.unionByName(asked.select("_key", day.alias("_day")).distinct(), allowMissingColumns=True)
+    days = days.groupBy("_key", "_day").agg(F.max("_value").alias("_value"))
+    earlier = Window.partitionBy("_key").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = days.select("_key", "_day", F.last("_value", ignorenulls=True).over(earlier).alias("_carried"))
+    found = null_safe_join(today.drop("_value"), carried, ["_key", "_day"], "left")
+    return found.select("_row.*", F.coalesce("_today", "_carried").alias(output))
 
 
 def full_outer_fold(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:

@@ -9,9 +9,13 @@ so extra ballot rows never multiply totals.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.features import assemble, standardize
+from quarry.operators.logistic_paths import design, fit_paths
 from quarry.operators.ordering import sort_key
 from quarry.operators.relational import join_aggregates, matching_keys, semi_join
 from quarry.operators.summaries import group_sum, ratio_of_sums
@@ -67,6 +71,29 @@ FROM p JOIN b ON p.playerID = b.playerID WHERE p.playerID IN (SELECT playerID FR
 """
 
 
+def hof_induction_odds(spark: SparkSession, root: str) -> DataFrame:
+    """How likely induction is for every candidate, judged by career totals.
+
+    A logistic model with a ridge penalty of 0.5 on the squared coefficients,
+    fitted to all candidates.  Candidates with high odds who are not inducted
+    are the overlooked ones.
+    """
+    totals = hof_career_totals(spark, root).na.fill(0)
+    members = inducted(_t(spark, root, "hall_of_fame")).withColumn("inducted", F.lit(1))
+    people = totals.join(members, "playerID", "left").na.fill(0, ["inducted"])
+    scaled = assemble(PITCHING + BATTING, "features").transform(standardize(people, PITCHING + BATTING, ddof=0))
+    rows = design(scaled, "features", "inducted").persist(StorageLevel.MEMORY_AND_DISK)
+    n, yes = rows.agg(F.count("*"), F.sum("y")).first()
+    if not n or yes in (0, n):
+        odds = F.col("inducted").cast("double")
+    else:
+        constant, *weights = fit_paths(rows, [(1 / n, 0.0)])[0].tolist()
+        x = vector_to_array("features")
+        odds = 1 / (1 + F.exp(-sum((w * x[i] for i, w in enumerate(weights)), F.lit(constant))))
+    rows.unpersist()
+    return scaled.select("playerID", "inducted", odds.alias("probability"))
+
+
 def hof_inducted_managers(spark: SparkSession, root: str) -> DataFrame:
     """Distinct managers with an inducted hall-of-fame row."""
     ids = matching_keys(_t(spark, root, "managers"), _t(spark, root, "hall_of_fame"), ["playerID"], F.col("inducted") == "Y")

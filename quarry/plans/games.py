@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import uuid
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -78,21 +80,23 @@ SEASON_SUMMARY_SQL = _trend_sql("season")
 WEEK_SUMMARY_SQL = _trend_sql("week")
 
 
+def team_games(df: DataFrame) -> DataFrame:
+    """Every game once for each of its teams: season, team, opponent, own and other points."""
+
+    def side(own: str, other: str, points: str, against: str) -> Column:
+        return F.struct(F.col(own).alias("team"), F.col(other).alias("opponent"), F.col(points).alias("own"), F.col(against).alias("other"))
+
+    both = F.array(side("homeTeam", "awayTeam", "HFinal", "AFinal"), side("awayTeam", "homeTeam", "AFinal", "HFinal"))
+    return df.select("season", F.inline(both))
+
+
 def team_season_standings(spark: SparkSession, root: str) -> DataFrame:
     """Every team's regular-season record, with its rank by share of decided games won.
 
     A game counts for both of its teams.  Ranks are taken over the totals, of
     which a season has one per team.
     """
-    played = regular_weeks(games(spark, root)).select(
-        "season",
-        F.inline(
-            F.array(
-                F.struct(F.col("homeTeam").alias("team"), F.col("HFinal").alias("own"), F.col("AFinal").alias("other")),
-                F.struct(F.col("awayTeam").alias("team"), F.col("AFinal").alias("own"), F.col("HFinal").alias("other")),
-            )
-        ),
-    )
+    played = team_games(regular_weeks(games(spark, root)))
     totals = played.groupBy("season", "team").agg(
         F.count(F.lit(1)).alias("games"),
         F.count_if(F.col("own") > F.col("other")).alias("wins"),
@@ -119,6 +123,49 @@ FROM totals
 """
 
 
+RATINGS = "season bigint, team string, games bigint, mean_margin double, schedule double, rating double"
+
+
+def rate_season(pairings: pd.DataFrame) -> pd.DataFrame:
+    """Ratings of one season's teams from its ``pairings``: season, team, opponent, games and margin (summed).
+
+    A team's rating times its games, less the ratings of all its opponents,
+    equals its summed margin.  Conjugate gradients solve this for all teams;
+    started at 0, they keep the mean of every linked set of teams at 0.
+    """
+    teams, at = np.unique(np.concatenate([pairings["team"], pairings["opponent"]]).astype(object), return_inverse=True)
+    team, opponent = np.split(at, 2)
+    n, games = len(teams), pairings["games"].to_numpy(float)
+    played = np.bincount(team, games, n)
+    margin = np.bincount(team, pairings["margin"].to_numpy(float), n)
+    rating, left = np.zeros(n), margin.copy()
+    step, size = left.copy(), left @ left
+    for _ in range(20 * n):
+        if size <= 1e-24 * (margin @ margin):
+            break
+        effect = played * step - np.bincount(team, games * step[opponent], n)
+        along = size / (step @ effect)
+        rating += along * step
+        left -= along * effect
+        size, before = left @ left, size
+        step = left + size / before * step
+    mean = margin / played
+    return pd.DataFrame(
+        {"season": pairings["season"].iloc[0], "team": teams, "games": played.astype(int), "mean_margin": mean, "schedule": rating - mean, "rating": rating}
+    )
+
+
+def team_season_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Every team's mean points margin per season, adjusted for the strength of its opponents.
+
+    Games are summed per pair of teams first, so a task holds a season's
+    different pairings, however many games there are.
+    """
+    played = team_games(regular_weeks(games(spark, root))).where("team != opponent")
+    pairings = played.groupBy("season", "team", "opponent").agg(F.count("*").alias("games"), F.sum(F.col("own") - F.col("other")).alias("margin"))
+    return pairings.groupBy("season").applyInPandas(rate_season, RATINGS)
+
+
 def game_weekday_points(spark: SparkSession, root: str) -> DataFrame:
     """Number of games and their mean and median points, per weekday and roof type."""
     return games(spark, root).groupBy("day", "roof").agg(

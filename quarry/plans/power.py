@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 from quarry.functions.scalar import threshold_flag
 from quarry.operators.distributions import group_slope, histogram, percentile_of_score, tail_probability
 from quarry.operators.features import ZScoreScaler, assemble, fit_stages, one_hot_slots, oriented_pca, pca_table
-from quarry.operators.linear_paths import Moments
+from quarry.operators.linear_paths import Moments, fold_moments, least_squares
 from quarry.operators.metrics import regression_metrics
 from quarry.operators.models import coefficient_table, linear_model
+from quarry.operators.relational import latest_known
 from quarry.operators.sampling import sample_batches
 from quarry.operators.selection import linear_grid_search, param_grid
 from quarry.operators.transform import select_except
@@ -417,6 +418,46 @@ def publish_files(spark: SparkSession, staging: str, watched: str) -> list[str]:
     return moved
 
 
+DAY_AHEAD_TERMS = ["day_before", "night", *MONTH_TERMS]
+
+
+def day_before_demand(readings: DataFrame, rows: DataFrame) -> DataFrame:
+    """``rows`` with ``day_before``: the substation's newest zone 3 demand in ``readings`` that was known 24 hours earlier."""
+    known = readings.groupBy("substation", "ts").agg(F.avg(F.nanvl(LABEL, F.lit(None).cast("double"))).alias("demand"))
+    usable_from = known.withColumn("ts", F.col("ts") + F.expr("INTERVAL 24 HOURS"))
+    return latest_known(rows, usable_from, "substation", "ts", "demand", "day_before")
+
+
+def power_day_ahead_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Zone 3 demand of every reading from 2023 on, forecast from the demand known a day earlier.
+
+    The demand model needs loads of the same moment, which nobody has in
+    advance.  This one is learned on readings before 2023, from the demand a
+    day before, the night flag and the month, in one aggregation.  Without a
+    value from the day before there is no forecast.
+    """
+    readings = power(spark, root)
+    inputs = demand_feature_stages()[0]
+    past = readings.where(F.col("ts") < F.lit(SPLIT_AT))
+    known = day_before_demand(past, past).withColumn(LABEL, F.nanvl(LABEL, F.lit(None).cast("double")))
+    train = inputs.transform(known.na.drop(subset=["day_before", LABEL])).withColumn("_all", F.lit(0))
+    moments = fold_moments(train, "_all", DAY_AHEAD_TERMS, LABEL).get(0)
+    forecast = F.lit(None).cast("double")
+    if moments:
+        constant, weights = least_squares(moments)
+        forecast = sum((F.lit(float(w)) * F.col(c) for w, c in zip(weights, DAY_AHEAD_TERMS, strict=True)), F.lit(float(constant)))
+    later = readings.where(F.col("ts") >= F.lit(SPLIT_AT)).select("reading_id", "substation", "ts", "Hour", "Month")
+    return inputs.transform(day_before_demand(readings, later)).select("reading_id", "substation", "ts", "day_before", forecast.alias("forecast"))
+
+
+DAY_BEFORE_SQL = """
+WITH known AS (SELECT substation, ts + INTERVAL 24 HOURS AS ts, avg(Power_Zone_3) AS demand
+               FROM power_readings WHERE Power_Zone_3 IS NOT NULL AND NOT isnan(Power_Zone_3) GROUP BY ALL)
+SELECT p.reading_id, p.substation, p.ts, p.Hour, p.Month, p.Power_Zone_3, k.demand AS day_before
+FROM power_readings p ASOF LEFT JOIN known k ON p.substation = k.substation AND p.ts >= k.ts
+"""
+
+
 ALL_ZONES = ["Power_Zone_1", "Power_Zone_2", "Power_Zone_3"]
 
 

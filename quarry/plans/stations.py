@@ -10,6 +10,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.functions.columns import qcol
+from quarry.operators.distributions import group_slope
+from quarry.operators.relational import spread_join
 from quarry.plans.air import AIR_SCHEMA, SENTINEL, cleaned, reading_time
 from quarry.session import scratch_path
 from quarry.sources.tables import table_glob
@@ -132,3 +134,28 @@ nexts AS (
 SELECT device, min(read_at) AS started, max(read_at) AS last_offline, back_online, count(*) AS offline_times
 FROM nexts GROUP BY device, back_online
 """
+
+
+def air_co_gap_fill(spark: SparkSession, root: str) -> DataFrame:
+    """Every reading's carbon monoxide, where missing estimated from the station's own CO sensor.
+
+    Each station has its own calibration line, fitted to its readings that
+    have both values.  The hub holds a large part of all readings, so its rows
+    are spread over many tasks when they meet their line.
+    """
+    readings = cleaned(spark, root).select("reading_id", "device", "CO_GT", "PT08_S1_CO")
+    lines = group_slope(readings, "CO_GT", "PT08_S1_CO", ["device"]).select("device", "slope", "intercept")
+    estimate = F.col("intercept") + F.col("slope") * F.col("PT08_S1_CO")
+    filled = spread_join(readings, lines, ["device"], "left").withColumn("co", F.coalesce("CO_GT", estimate))
+    return filled.select("reading_id", "device", "co", F.when(F.col("co").isNotNull(), F.col("CO_GT").isNull()).alias("estimated"))
+
+
+CO_GAP_FILL_SQL = """
+WITH r AS (SELECT reading_id, device, CASE WHEN NOT isnan(CO_GT) THEN nullif(CO_GT, -200) END AS co, nullif(PT08_S1_CO, -200) AS sensor
+           FROM air_readings),
+l AS (SELECT device, regr_slope(co, sensor) AS slope, regr_intercept(co, sensor) AS intercept
+      FROM r GROUP BY device HAVING regr_sxx(co, sensor) > 0)
+SELECT reading_id, r.device, coalesce(co, intercept + slope * sensor) AS co,
+       CASE WHEN coalesce(co, intercept + slope * sensor) IS NOT NULL THEN co IS NULL END AS estimated
+FROM r LEFT JOIN l ON r.device = l.device
+"""
