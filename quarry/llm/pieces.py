@@ -27,8 +27,9 @@ from quarry.functions import qcol
 
 MARK = "▁"
 _MARKED_WORD = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
-#: Words that a Python process remembers (about 60 MB).
+#: Words that a Python process remembers (about 60 MB), and letters in them; text without blanks has very long words.
 REMEMBERED = 250_000
+REMEMBERED_LETTERS = 4_000_000
 #: Texts whose words are sorted together.
 BLOCK_ROWS = 500
 
@@ -98,6 +99,7 @@ class Encoder:
         self._coded = _Remembered(self._code)
         self._ids: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
+        self._letters = 0
 
     def _opened(self, seen: str) -> tuple[str, list[str]]:
         """The longest end of ``seen`` that begins a piece, and the pieces of two letters or more among its ends, longest first."""
@@ -169,9 +171,10 @@ class Encoder:
     def __call__(self, texts: list[str | None]) -> list[bytes | None]:
         """Each text's piece ids as 32-bit numbers."""
         split = [None if t is None else _MARKED_WORD.findall((MARK + t).replace(" ", MARK)) if t else [] for t in texts]
-        if len(self._ids) >= REMEMBERED // 2:
-            self._ids, self._older = {}, self._ids
+        if len(self._ids) >= REMEMBERED // 2 or self._letters >= REMEMBERED_LETTERS // 2:
+            self._ids, self._older, self._letters = {}, self._ids, 0
         new = set(chain.from_iterable(filter(None, split))).difference(self._ids)
+        self._letters += sum(map(len, new))
         met = new.intersection(self._older)
         self._ids.update((word, self._older[word]) for word in met)
         for word, parts in self.segment(sorted(new - met)):

@@ -14,7 +14,7 @@ from quarry.llm.components import connected_components
 from quarry.llm.decontamination import benchmark_hits, contamination_report
 from quarry.llm.near_duplicates import SIMILARITY, alignment, labelled_shingles, near_duplicate_classes, shingle_bitmap
 from quarry.llm.pieces import MARK, Vocabulary, decode_pieces, encode_pieces
-from quarry.llm import toxicity
+from quarry.llm import pieces, toxicity
 from quarry.llm.toxicity import toxicity_score, train_toxicity
 from quarry.llm.words import Words
 
@@ -184,6 +184,17 @@ def test_pieces_equal_the_library_and_decode(spark, vocabulary):
     assert rows[len(texts)].piece_ids is None and rows[len(texts)].decoded is None
 
 
+def test_long_words_are_forgotten_in_time(vocabulary, monkeypatch):
+    monkeypatch.setattr(pieces, "REMEMBERED_LETTERS", 10_000)
+    encoder, rng = pieces.Encoder(vocabulary), random.Random(4)
+    again = "".join(rng.choices("漢字仮名交", k=400))
+    first = encoder([again])
+    for _ in range(100):
+        encoder(["".join(rng.choices("漢字仮名交", k=400))])
+        assert sum(map(len, [*encoder._ids, *encoder._older])) <= 11_000
+    assert encoder([again]) == first
+
+
 def test_highest_score_wins_in_unigram_models():
     rng = random.Random(2)
     pieces = {MARK: -3.0, "a": -2.0, "b": -2.5} | {"".join(rng.choices("ab", k=rng.randrange(2, 5))): -rng.uniform(2, 7) for _ in range(12)}
