@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans import bikes, power, wine
-from quarry.sources.files import read_csv, split_quarantine, write_csv
+from quarry.sources.files import ROWS_PER_FILE, read_csv, split_quarantine, write_csv
 from quarry.streaming import sinks
 from quarry.streaming.scoring import score
 from quarry.streaming.sources import file_stream, rate_batches
@@ -108,6 +108,15 @@ def test_csv_round_trip_keeps_awkward_text(spark):
     assert _rows(back) == _rows(df)
 
 
+def test_large_tables_become_many_csv_files(spark):
+    rows = spark.range(2 * ROWS_PER_FILE + 1, numPartitions=1)
+    path = write_csv(rows, tempfile.mkdtemp(prefix="run-csv-", dir="/tmp") + "/d")
+    back = read_csv(spark, path, infer=True)
+    sizes = back.groupBy(F.input_file_name()).count().collect()
+    assert sorted(r["count"] for r in sizes) == [1, ROWS_PER_FILE, ROWS_PER_FILE]
+    assert back.agg(F.count_distinct("id"), F.max("id")).first() == (2 * ROWS_PER_FILE + 1, 2 * ROWS_PER_FILE)
+
+
 def test_csv_quarantine_keeps_bad_lines_apart(spark):
     d = tempfile.mkdtemp(prefix="run-csv-", dir="/tmp")
     with open(os.path.join(d, "a.csv"), "w") as f:
