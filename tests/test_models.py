@@ -213,3 +213,14 @@ def test_unused_features_leave_a_fit_alone(spark):
     got, alone = fit_paths(both, [(0.0, 0.0), (0.01, 1.0)], used), fit_paths(part, [(0.0, 0.0)])
     assert got[0, 2] == 0 and got[0, [0, 1, 3]] == pytest.approx(alone[0], abs=1e-6)
     assert got[1] == pytest.approx(fit_paths(both, [(0.01, 1.0)])[0], abs=1e-6)
+
+
+def test_logistic_grids_keep_all_cores_busy(spark):
+    from quarry.operators.selection import LOGISTIC_ROWS_PER_PARTITION, _Folds
+
+    rows = spark.range(2 * LOGISTIC_ROWS_PER_PARTITION + 1)
+    folds = _Folds(rows, 5, 1, None, spread=True)
+    sizes = folds.data.groupBy(F.spark_partition_id()).count().collect()
+    folds.close()
+    assert len(sizes) == min(3, 2 * spark.sparkContext.defaultParallelism)
+    assert max(r["count"] for r in sizes) < LOGISTIC_ROWS_PER_PARTITION * 1.5
