@@ -37,7 +37,7 @@ def test_a_tree_takes_the_best_split():
 @pytest.mark.parametrize("make, label, metric", [(forest_regressor, "label", "mse"), (forest_classifier, "class", "log_loss")])
 def test_forests_score_like_mllib(rows, make, label, metric):
     train, test = rows.where("noise < 0.5"), rows.where("noise >= 0.5")
-    forest = make(30, 6, 3, "2", label=label).setMaxBins(64)  # enough to split at every value
+    forest = make(100, 6, 3, "2", label=label).setMaxBins(64)  # enough to split at every value
     own = evaluate(forests.fit_forest(forest, train).transform(test), metric, label)
     assert own == pytest.approx(evaluate(forest.fit(train).transform(test), metric, label), rel=0.25)
 
