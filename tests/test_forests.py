@@ -34,6 +34,31 @@ def test_a_tree_takes_the_best_split():
     assert len(forests.grow(x, labels, np.ones(5), 3, 3, 2, [1])) == 1  # no split leaves three rows on both sides
 
 
+def test_trees_grown_together_equal_trees_grown_alone():
+    rng = np.random.default_rng(5)
+    x = rng.integers(0, 40, (2000, 3)).astype(np.uint8)
+    labels = x[:, 0] * (x[:, 1] > 12) + rng.normal(size=2000)
+    sizes = [1, 4, 60]
+    # Every split may choose from all features, so chance has no part.
+    for size, tree in zip(sizes, forests.grow_together(x, labels, np.ones(2000), 9, sizes, 3, [1])):
+        alone = forests.grow(x, labels, np.ones(2000), 9, size, 3, [2])
+        assert forests.staged_means(tree, x, [3, 9]) == pytest.approx(forests.staged_means(alone, x, [3, 9]))
+        *_, at = forests.descend(tree, x)
+        assert np.unique(at, return_counts=True)[1].min() >= size
+
+
+def test_forests_of_a_grid_share_passes(rows, monkeypatch):
+    grid = [forest_regressor(5, 4, 3, "1"), forest_regressor(3, 6, 3, "2"), forest_regressor(5, 6, 8, "3")]
+    ready = forests.ForestRows(rows, grid[0])
+    assert list(ready.batches(grid)) == [[0, 1, 2]]
+    for forest, model in zip(grid, ready.grow_all(grid)):
+        alone = ready.grow(forest)
+        assert [t.tobytes() for t in model.trees] == [t.tobytes() for t in alone.trees]
+    monkeypatch.setattr(forests, "NODES_AT_ONCE", 600)
+    assert list(ready.batches(grid)) == [[0, 1], [2]]
+    ready.close()
+
+
 @pytest.mark.parametrize("make, label, metric", [(forest_regressor, "label", "mse"), (forest_classifier, "class", "log_loss")])
 def test_forests_score_like_mllib(rows, make, label, metric):
     train, test = rows.where("noise < 0.5"), rows.where("noise >= 0.5")
