@@ -34,6 +34,16 @@ def test_a_tree_takes_the_best_split():
     assert len(forests.grow(x, labels, np.ones(5), 3, 3, 2, [1])) == 1  # no split leaves three rows on both sides
 
 
+def test_split_points_arrive_together(spark, rows, monkeypatch):
+    client, sent = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda *args, **named: sent.append(1) or send(*args, **named))
+    few = forests.split_points(rows, "features", 64)
+    assert [c.tolist() for c in few] == [list(range(49))] * 4
+    assert len(sent) < 1000  # 2,001 quantiles for each of four features
+    assert [len(c) for c in forests.split_points(rows, "features", 10)] == [9] * 4
+
+
 def test_trees_grown_together_equal_trees_grown_alone():
     rng = np.random.default_rng(5)
     x = rng.integers(0, 40, (2000, 3)).astype(np.uint8)
