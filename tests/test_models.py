@@ -3,12 +3,14 @@ independently with NumPy on the same rows."""
 
 from __future__ import annotations
 
+import threading
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import linear_paths as lp
-from quarry.operators import logistic_paths
+from quarry.operators import logistic_paths, selection
 from quarry.operators.features import fit_stages
 from quarry.operators.models import linear_model
 from quarry.plans import bikes, concrete, power, wine
@@ -165,6 +167,15 @@ def test_grid_search_picks_best_and_refits(spark):
     assert res.model.transform(rows).count() == rows.count()
 
 
+def test_folds_of_a_lasso_grid_run_side_by_side(spark, monkeypatch):
+    together = threading.Barrier(3, timeout=60)
+    monkeypatch.setattr(selection, "fold_moments", lambda *args: together.wait() >= 0 and lp.fold_moments(*args))
+    grid = [{"regParam": r} for r in (0.1, 1.0)]
+    make = lambda p, _: linear_model(p["regParam"], 1.0, label="strength")
+    result = selection.grid_search(concrete.mixes(spark, SF), concrete.raw_stages(), make, grid, k=3, label="strength")
+    assert result.table.count() == 2 and result.best == {"regParam": 0.1}
+
+
 def test_price_gaps_average_out(spark):
     rows = bikes.bike_price_gaps(spark, SF)
     assert rows.count() == bikes.listings(spark, SF).count()
