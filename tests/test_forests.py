@@ -105,6 +105,24 @@ def test_grid_scores_equal_those_of_the_forest_itself(rows):
     ready.close()
 
 
+def test_grids_are_scored_where_their_trees_grow(rows, monkeypatch):
+    forest = forest_regressor(10, 6, 3, "2")
+    ready = forests.ForestRows(rows, forest)
+    wanted = [(forest, [2, 6], [4, 10]), (forest_regressor(6, 5, 40, "2"), [5], [6]), (forest_regressor(10, 6, 8, "2"), [3, 6], [10])]
+    held_out = ready.held_out(rows)
+    kept = [ready.losses(ready.grow(f), held_out, depths, sizes, "mse") for f, depths, sizes in wanted[:2]]
+    with monkeypatch.context() as patch:
+        patch.setattr(ready, "grow_all", None)  # no forest is brought together
+        found = ready.grid_losses(wanted[:2], held_out, "mse")
+        assert [f.shape for f in ready.grid_losses(wanted, held_out, "mse")] == [(2, 2), (1, 1), (1, 2)]
+    for one, other in zip(found, kept):
+        assert one == pytest.approx(other)
+    monkeypatch.setattr(forests, "ROWS_PER_TASK", 100)  # too many rows to send to every task
+    for one, other in zip(ready.grid_losses(wanted[:2], held_out, "mse"), kept):
+        assert one == pytest.approx(other)
+    ready.close()
+
+
 def test_the_tuned_forest_can_be_saved(spark, rows):
     grid = param_grid(numTrees=[3, 6], maxDepth=[2, 5])
     result = grid_search(rows.drop("features"), [assemble(list("abcd"), "features")], lambda p, _: forest_regressor(p["numTrees"], p["maxDepth"]), grid, k=3)
