@@ -170,12 +170,27 @@ def test_grid_search_picks_best_and_refits(spark):
 def test_folds_of_a_lasso_grid_run_side_by_side(spark, monkeypatch):
     together = threading.Barrier(3, timeout=60)
     monkeypatch.setattr(selection, "fold_moments", lambda *args: together.wait() >= 0 and lp.fold_moments(*args))
-    grid = [{"regParam": r} for r in (0.1, 1.0)]
+    grid = [{"regParam": r} for r in (0.1, 1e5)]
     make = lambda p, _: linear_model(p["regParam"], 1.0, label="strength")
     result = selection.grid_search(concrete.mixes(spark, SF), concrete.raw_stages(), make, grid, k=3, label="strength")
     assert result.table.count() == 2 and result.best == {"regParam": 0.1}
 
 
+def test_the_alcohol_study_makes_its_split_once(spark, monkeypatch):
+    train, _ = wine.train_test(spark, SF)
+    fitted = fit_stages([*wine.alcohol_stages(), linear_model(label="alcohol")], train)
+    searched = []
+
+    def search(rows, *args, **named):
+        searched.append((rows, rows.is_cached))
+        return selection.GridResult(None, {}, 0.0, fitted)
+
+    monkeypatch.setattr(wine, "grid_search", search)
+    assert wine.wine_alcohol_regression_study(spark, SF).count() == 6
+    assert [kept for _, kept in searched] == [True] * 5
+    assert not any(rows.is_cached for rows, _ in searched)
+
+
 def test_price_gaps_average_out(spark):
     rows = bikes.bike_price_gaps(spark, SF)
     assert rows.count() == bikes.listings(spark, SF).count()
